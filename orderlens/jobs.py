@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import analytics, reports
+from orderlens.operators import analytics, integrity, loading, quality, reports
+from orderlens.session import scratch_path
 from orderlens.sources.tables import load_tables, read_table
 
 # Defaults used by the runnable jobs.
@@ -128,3 +129,59 @@ def product_search(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def orders_without_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.orders_without_lines(_t(spark, base_dir))
+
+
+# --------------------------------------------------------------- integrity --
+
+def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    return integrity.check_not_null(_t(spark, base_dir))
+
+
+def check_primary_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    return integrity.check_primary_key(_t(spark, base_dir))
+
+
+def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    return integrity.check_unique(_t(spark, base_dir))
+
+
+def check_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    return integrity.check_ranges(_t(spark, base_dir))
+
+
+def check_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    return integrity.check_foreign_keys(_t(spark, base_dir))
+
+
+def check_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    return integrity.check_types(_t(spark, base_dir))
+
+
+def integrity_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return integrity.integrity_report(_t(spark, base_dir))
+
+
+def quarantine_bad_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return loading.quarantine_bad_rows(_t(spark, base_dir))
+
+
+def load_order_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validate and publish clean tables under a new folder in the shared
+    checkpoint location; returns the per-table counts."""
+    return loading.load_order_tables(_t(spark, base_dir), scratch_path(spark, "clean-tables"))
+
+
+def customer_email_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.customer_email_conflicts(_t(spark, base_dir))
+
+
+def city_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.city_name_variants(_t(spark, base_dir))
+
+
+def dedupe_redelivered_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.dedupe_redelivered_rows(_t(spark, base_dir))
+
+
+def report_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.report_reconciliation(_t(spark, base_dir))
