@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import analytics, integrity, loading, quality, reports
+from orderlens.operators import analytics, exports, generate, integrity, loading, quality, reports, seeding
+from orderlens.plans import sql_functions
+from orderlens.sources import catalog
 from orderlens.session import scratch_path
 from orderlens.sources.tables import load_tables, read_table
 
@@ -185,3 +187,70 @@ def dedupe_redelivered_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def report_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.report_reconciliation(_t(spark, base_dir))
+
+
+# -------------------------------------------------------------- generators --
+# Sizes follow the given tables: the number of distinct ids in each.
+
+def gen_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return generate.gen_customers(spark, generate.distinct_ids(read_table(spark, base_dir, "customers")))
+
+
+def gen_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    return generate.gen_products(spark, generate.distinct_ids(read_table(spark, base_dir, "products")))
+
+
+def gen_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders cycling over customers, spread over 730 days before 2025-12-31."""
+    return generate.gen_orders(spark, generate.distinct_ids(read_table(spark, base_dir, "purchase_orders")),
+                               generate.distinct_ids(read_table(spark, base_dir, "customers")))
+
+
+def gen_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines for as many orders as the order table has, seed 42."""
+    return generate.gen_order_items(spark, generate.distinct_ids(read_table(spark, base_dir, "purchase_orders")),
+                                    generate.distinct_ids(read_table(spark, base_dir, "products")))
+
+
+def seed_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seed tables sized like the given ones, written below the shared checkpoint folder."""
+    return seeding.seed_dataset(
+        spark, scratch_path(spark, "seed"),
+        generate.distinct_ids(read_table(spark, base_dir, "customers")),
+        generate.distinct_ids(read_table(spark, base_dir, "products")),
+        generate.distinct_ids(read_table(spark, base_dir, "purchase_orders")))
+
+
+def create_order_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Declare the four catalog tables over the raw files and list their columns."""
+    return catalog.create_order_tables(spark, base_dir)
+
+
+# ------------------------------------------------ SQL functions and exports --
+
+def invoice_table_function(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``SELECT * FROM invoice(45, search_term => 'kitchen')`` after registering the function."""
+    sql_functions.register_sql_functions(spark, _t(spark, base_dir))
+    return spark.sql("SELECT * FROM invoice(:order_id, search_term => :term)",
+                     args={"order_id": DEFAULT_ORDER_ID, "term": DEFAULT_SEARCH_TERM})
+
+
+def city_report_table_function(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``SELECT * FROM city_report()``: all cities, descending."""
+    sql_functions.register_sql_functions(spark, _t(spark, base_dir))
+    return spark.sql("SELECT * FROM city_report()")
+
+
+def city_report_json_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The unfiltered city report as JSON lines in a new folder of the shared location."""
+    return exports.city_report_json_export(_t(spark, base_dir), scratch_path(spark, "city-report-json"))
+
+
+def invoice_json_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All invoices as JSON lines in a new folder of the shared location."""
+    return exports.invoice_json_export(_t(spark, base_dir), scratch_path(spark, "invoice-json"))
+
+
+def clustered_table_write(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order lines rewritten clustered by order id; one row per written file."""
+    return exports.clustered_table_write(_t(spark, base_dir), scratch_path(spark, "order-items-clustered"))
