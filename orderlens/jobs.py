@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import analytics, exports, generate, integrity, loading, quality, reports, seeding
+from orderlens.operators import (analytics, exports, generate, integrity, loading, maintenance, quality, reports,
+                                 seeding)
 from orderlens.plans import sql_functions
 from orderlens.sources import catalog
 from orderlens.session import scratch_path
@@ -254,3 +255,31 @@ def invoice_json_export(spark: SparkSession, base_dir: str) -> DataFrame:
 def clustered_table_write(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order lines rewritten clustered by order id; one row per written file."""
     return exports.clustered_table_write(_t(spark, base_dir), scratch_path(spark, "order-items-clustered"))
+
+
+# ------------------------------------------------------------- maintenance --
+
+def assign_line_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    return maintenance.assign_line_ids(read_table(spark, base_dir, "order_item_inbox"),
+                                       read_table(spark, base_dir, "order_items"))
+
+
+def append_inbox_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append the inbox to a new lines table in the shared location; returns the appended rows."""
+    t = _t(spark, base_dir)
+    return maintenance.append_inbox_lines(read_table(spark, base_dir, "order_item_inbox"), t.items, t.orders,
+                                          t.products, scratch_path(spark, "inbox-append"))
+
+
+def delete_orders_cascade(spark: SparkSession, base_dir: str) -> DataFrame:
+    return maintenance.delete_orders_cascade(read_table(spark, base_dir, "deletion_requests"), _t(spark, base_dir),
+                                             scratch_path(spark, "delete-orders"))
+
+
+def delete_restrict_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return maintenance.delete_restrict_check(read_table(spark, base_dir, "deletion_requests"), _t(spark, base_dir))
+
+
+def apply_deletion_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return maintenance.apply_deletion_requests(read_table(spark, base_dir, "deletion_requests"),
+                                               _t(spark, base_dir), scratch_path(spark, "deletions"))
