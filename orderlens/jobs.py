@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import (analytics, exports, generate, integrity, loading, maintenance, quality, reports,
-                                 seeding)
+from orderlens.operators import (analytics, baskets, exports, generate, graph, integrity, learning, loading,
+                                 maintenance, quality, reports, seeding, sketches)
 from orderlens.plans import sql_functions
 from orderlens.sources import catalog
 from orderlens.session import scratch_path
@@ -283,3 +283,66 @@ def delete_restrict_check(spark: SparkSession, base_dir: str) -> DataFrame:
 def apply_deletion_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return maintenance.apply_deletion_requests(read_table(spark, base_dir, "deletion_requests"),
                                                _t(spark, base_dir), scratch_path(spark, "deletions"))
+
+
+# ------------------------------------------------------ sketches and samples --
+
+def approx_distinct_orders_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_distinct_orders_by_city(_t(spark, base_dir))
+
+
+def approx_order_total_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_order_total_quantiles(_t(spark, base_dir))
+
+
+def heavy_hitter_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.heavy_hitter_products(_t(spark, base_dir))
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_distinct_customers_by_month(_t(spark, base_dir))
+
+
+def order_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A 10% sample of order ids, seed 42."""
+    return sketches.order_sample(_t(spark, base_dir), 0.1, 42)
+
+
+# ------------------------------------------------------ baskets and graphs --
+
+def product_pair_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return baskets.product_pair_counts(_t(spark, base_dir), 10)
+
+
+def frequent_itemsets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return baskets.frequent_itemsets(_t(spark, base_dir), 0.01)
+
+
+def association_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    return baskets.association_rules(_t(spark, base_dir), 0.01, 0.2)
+
+
+def product_co_purchase_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graph.product_co_purchase_components(_t(spark, base_dir), 10)
+
+
+def product_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graph.product_rank(_t(spark, base_dir), 10)
+
+
+# ---------------------------------------------------------------- learning --
+
+def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return learning.customer_segments(_t(spark, base_dir))
+
+
+def product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return learning.product_recommendations(_t(spark, base_dir))
+
+
+def category_from_name(spark: SparkSession, base_dir: str) -> DataFrame:
+    return learning.category_from_name(_t(spark, base_dir))
+
+
+def daily_revenue_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return learning.daily_revenue_forecast(_t(spark, base_dir))
