@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.operators import (analytics, baskets, exports, generate, graph, integrity, learning, loading,
                                  maintenance, quality, reports, seeding, sketches)
 from orderlens.plans import sql_functions
+from orderlens.streaming import activity as streaming_activity
+from orderlens.streaming import ingest as streaming_ingest
+from orderlens.streaming import reports as streaming_reports
+from orderlens.streaming.common import read_stream
 from orderlens.sources import catalog
 from orderlens.session import scratch_path
 from orderlens.sources.tables import load_tables, read_table
@@ -346,3 +350,48 @@ def category_from_name(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_revenue_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return learning.daily_revenue_forecast(_t(spark, base_dir))
+
+
+# --------------------------------------------------------------- streaming --
+# Each stream runs until it has caught up with the available input, with its
+# checkpoint and outputs in a new folder of the shared location.
+
+def stream_city_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return streaming_reports.city_distribution_stream(
+        spark, _t(spark, base_dir), read_stream(spark, base_dir, "order_items"), scratch_path(spark, "stream-city"))
+
+
+def stream_invoice_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return streaming_reports.invoice_requests_stream(
+        spark, _t(spark, base_dir), read_stream(spark, base_dir, "api_requests"),
+        scratch_path(spark, "stream-invoices"))
+
+
+def stream_inbox_append(spark: SparkSession, base_dir: str) -> DataFrame:
+    return streaming_ingest.inbox_append_stream(
+        spark, _t(spark, base_dir), read_stream(spark, base_dir, "order_item_inbox"),
+        scratch_path(spark, "stream-inbox"))
+
+
+def stream_order_line_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    return streaming_ingest.order_line_quarantine_stream(
+        spark, _t(spark, base_dir), read_stream(spark, base_dir, "order_items"),
+        scratch_path(spark, "stream-quarantine"))
+
+
+def stream_customer_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions with a 30-minute idle gap."""
+    return streaming_activity.customer_sessions_stream(
+        spark, read_stream(spark, base_dir, "purchase_orders"), scratch_path(spark, "stream-sessions"))
+
+
+def stream_hourly_request_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return streaming_activity.hourly_request_counts_stream(
+        spark, read_stream(spark, base_dir, "api_requests"), scratch_path(spark, "stream-hourly"))
+
+
+def stream_daily_revenue_late(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily revenue with a two-day lateness limit."""
+    return streaming_activity.daily_revenue_late_stream(
+        spark, _t(spark, base_dir), read_stream(spark, base_dir, "purchase_orders"),
+        scratch_path(spark, "stream-daily"))

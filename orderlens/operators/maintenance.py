@@ -9,14 +9,13 @@ by a rename), so a rerun after a stop changes nothing twice.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.plans.joins import bounded_broadcast
-from orderlens.plans.storage import write_snapshot
+from orderlens.plans.storage import commit_folder, write_snapshot
 from orderlens.sources.tables import Tables, unique_lines, unique_orders
 
 INBOX_COLUMNS = ["batch_no", "line_id", "order_id", "product_id", "quantity", "received_at"]
@@ -102,21 +101,6 @@ def judge_inbox(rows: DataFrame, items: DataFrame, orders: DataFrame, products:
     return judged.withColumn("reasons", reasons).select(*INBOX_COLUMNS, "reasons")
 
 
-def _commit_folder(spark: SparkSession, df: DataFrame, final: str) -> bool:
-    """Write ``df`` to a staging folder and rename it to ``final``. Returns
-    False (writing nothing) when ``final`` already exists: the batch was
-    committed by an earlier run."""
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(final)
-    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(target):
-        return False
-    staging = f"{final.rstrip('/')}.staging-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(staging)
-    fs.mkdirs(target.getParent())
-    return bool(fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target))
-
-
 def append_inbox_lines(inbox: DataFrame, items: DataFrame, orders: DataFrame, products: DataFrame,
                        out_root: str) -> DataFrame:
     """Append accepted inbox lines to the order lines, batch by batch.
@@ -140,9 +124,9 @@ def append_inbox_lines(inbox: DataFrame, items: DataFrame, orders: DataFrame, pr
     rejected = numbered.where(F.size("reasons") > 0)
     root = out_root.rstrip("/")
     for b in batches:
-        _commit_folder(spark, accepted.where(F.col("batch_no") == b).drop("batch_no"),
+        commit_folder(spark, accepted.where(F.col("batch_no") == b).drop("batch_no"),
                        f"{root}/appended/batch_no={b}")
-        _commit_folder(spark, rejected.where(F.col("batch_no") == b).drop("batch_no"),
+        commit_folder(spark, rejected.where(F.col("batch_no") == b).drop("batch_no"),
                        f"{root}/rejected/batch_no={b}")
     return appended_lines(spark, root)
 

@@ -47,6 +47,30 @@ def _read_text_file(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _jvm_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _jvm_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def commit_folder(spark: SparkSession, df: DataFrame, final: str) -> bool:
+    """Write ``df`` to a staging folder and rename it to ``final``, so the
+    folder appears complete or not at all. Returns False, writing nothing,
+    when ``final`` already exists (committed by an earlier run)."""
+    fs, target = _jvm_path(spark, final)
+    if fs.exists(target):
+        return False
+    staging = f"{final.rstrip('/')}.staging-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(staging)
+    fs.mkdirs(target.getParent())
+    _, staged = _jvm_path(spark, staging)
+    return bool(fs.rename(staged, target))
+
+
 def cluster_by(df: DataFrame, key: str) -> DataFrame:
     """Range-partition on ``key`` and sort within partitions, so written files
     hold disjoint, ascending key ranges and a lookup of one key value can skip
