@@ -395,3 +395,7 @@ def stream_daily_revenue_late(spark: SparkSession, base_dir: str) -> DataFrame:
     return streaming_activity.daily_revenue_late_stream(
         spark, _t(spark, base_dir), read_stream(spark, base_dir, "purchase_orders"),
         scratch_path(spark, "stream-daily"))
+
+
+def request_hit_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.request_hit_rates(_t(spark, base_dir), read_table(spark, base_dir, "api_requests"))

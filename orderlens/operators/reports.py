@@ -190,3 +190,17 @@ def answer_report_requests(t: Tables, requests: DataFrame, max_broadcast_rows: i
     return (asked.join(report, match, "inner")
             .withColumn("row_no", F.row_number().over(position))
             .select("request_id", "row_no", *CITY_REPORT_COLUMNS))
+
+
+# ------------------------------------------------------------ request log --
+
+def request_hit_rates(t: Tables, requests: DataFrame) -> DataFrame:
+    """Per day and endpoint: logged requests and how many got an empty answer."""
+    answered = (answer_invoice_requests(t, requests).select("request_id")
+                .unionByName(answer_report_requests(t, requests).select("request_id"))
+                .distinct().withColumn("_answered", F.lit(True)))
+    return (requests.select("request_id", "endpoint", F.to_date("requested_at").alias("day"))
+            .join(answered, "request_id", "left")
+            .groupBy("day", "endpoint")
+            .agg(F.count(F.lit(1)).alias("n_requests"),
+                 F.count(F.when(F.col("_answered").isNull(), 1)).alias("n_empty")))
