@@ -15,6 +15,7 @@ from orderlens.functions.json_fields import details_object
 from orderlens.functions.patterns import contains_pattern, is_blank, matches_any
 from orderlens.operators.sales import (ORDER_TOTAL_TYPE, customer_places, order_totals, priced_items,
                                        sales_lines, sold_orders, valid_orders)
+from orderlens.operators.sequence import with_previous
 from orderlens.operators.topn import top_n_per_group
 from orderlens.sources.tables import Tables, unique_orders
 
@@ -122,17 +123,21 @@ def top_customers_per_city(t: Tables, n: int = 3) -> DataFrame:
     return ranked.select("customer_city", F.col("rank").cast("int"), "customer_id", "revenue")
 
 
+def _micros(col: str):
+    return F.unix_micros(F.col(col).cast("timestamp"))
+
+
 def customer_order_gaps(t: Tables) -> DataFrame:
-    """Each order with its customer's previous order and the whole seconds since it."""
+    """Each order with its customer's previous order and the whole seconds since it.
+
+    The previous order comes from an ordered scan that splits a very active
+    customer over several tasks (see :mod:`orderlens.operators.sequence`)."""
     orders = unique_orders(t.orders).where(F.col("created_at").isNotNull()).select(
         F.col("id").alias("order_id"), "customer_id", "created_at")
-    w = Window.partitionBy("customer_id").orderBy("created_at", "order_id")
-    prev_id = F.lag("order_id").over(w)
-    prev_at = F.lag("created_at").over(w)
-    gap = F.floor((F.unix_micros(F.col("created_at").cast("timestamp"))
-                   - F.unix_micros(prev_at.cast("timestamp"))) / F.lit(1_000_000)).cast("bigint")
-    return orders.select("order_id", "customer_id", "created_at",
-                         prev_id.alias("previous_order_id"), gap.alias("gap_seconds"))
+    scanned = with_previous(orders, "customer_id", ["created_at", "order_id"], ["created_at", "order_id"])
+    gap = F.floor((_micros("created_at") - _micros("previous_created_at")) / F.lit(1_000_000)).cast("bigint")
+    return scanned.select("order_id", "customer_id", "created_at", "previous_order_id",
+                          gap.alias("gap_seconds"))
 
 
 def order_size_histogram(t: Tables) -> DataFrame:

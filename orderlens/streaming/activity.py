@@ -18,10 +18,11 @@ recomputed from all distinct orders received so far after each micro-batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators.sales import order_amounts, valid_orders
+from orderlens.operators.sequence import with_previous, with_running_sum
 from orderlens.plans.storage import commit_folder, path_exists, read_snapshot, write_snapshot
 from orderlens.sources.tables import SCHEMAS, Tables
 from orderlens.streaming.common import run_until_caught_up
@@ -68,12 +69,17 @@ def daily_revenue_late_stream(spark: SparkSession, t: Tables, orders: DataFrame,
 def sessionize(orders: DataFrame, gap_seconds: int) -> DataFrame:
     """Sessions of distinct orders ``(id, customer_id, created_at)``: per
     customer, a new session starts when an order comes more than
-    ``gap_seconds`` after the previous one."""
-    w = Window.partitionBy("customer_id").orderBy("created_at", "id")
+    ``gap_seconds`` after the previous one. Both ordered steps (previous
+    order, running session number) split a very active customer over
+    several tasks."""
+    order_cols = ["created_at", "id"]
+    with_prev = with_previous(orders, "customer_id", order_cols, ["created_at"])
     micros = F.unix_micros(F.col("created_at").cast("timestamp"))
-    gap = micros - F.lag(micros).over(w)
-    starts = orders.withColumn("_new", F.when(gap.isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0))
-    numbered = starts.withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    prev_micros = F.unix_micros(F.col("previous_created_at").cast("timestamp"))
+    flagged = with_prev.withColumn(
+        "_new", F.when(F.col("previous_created_at").isNull() | (micros - prev_micros > gap_seconds * 1_000_000), 1)
+        .otherwise(0))
+    numbered = with_running_sum(flagged, "customer_id", order_cols, "_new", "_session")
     return (numbered.groupBy("customer_id", "_session")
             .agg(F.min("created_at").alias("session_start"), F.max("created_at").alias("session_end"),
                  F.count(F.lit(1)).alias("n_orders"))
