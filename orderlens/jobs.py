@@ -399,3 +399,7 @@ def stream_daily_revenue_late(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def request_hit_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.request_hit_rates(_t(spark, base_dir), read_table(spark, base_dir, "api_requests"))
+
+
+def customer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.customer_cohort_retention(_t(spark, base_dir))

@@ -195,3 +195,25 @@ __all__ = [
     "revenue_rollup_country_city", "sales_lines_enriched", "customer_locations", "order_totals",
     "product_search", "orders_without_lines", "customer_places",
 ]
+
+
+def customer_cohort_retention(t: Tables) -> DataFrame:
+    """Per cohort (calendar month of a customer's first priced order) and per
+    later month: how many of the cohort's customers ordered in that month,
+    and that count as a share of the cohort.
+
+    Customers are reduced to distinct (customer, month) pairs first, so the
+    join back to each customer's first month moves one row per active
+    customer-month, not one per order."""
+    active = (sold_orders(t).where(F.col("created_at").isNotNull())
+              .select("customer_id", F.trunc(F.to_date("created_at"), "month").alias("month"))
+              .distinct())
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return (active.join(first, "customer_id", "inner")
+            .groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("active_customers"))
+            .join(sizes, "cohort_month", "inner")
+            .select("cohort_month", "month",
+                    F.months_between("month", "cohort_month").cast("int").alias("months_since_first"),
+                    "cohort_size", "active_customers",
+                    (F.col("active_customers") / F.col("cohort_size")).alias("retention")))

@@ -181,7 +181,8 @@ def answer_report_requests(t: Tables, requests: DataFrame, max_broadcast_rows: i
     asked = (requests.where(F.col("endpoint") == "orders_distribution")
              .select("request_id", "city_filter",
                      (F.lower(F.col("sort_direction")) == F.lit("asc")).alias("ascending")))
-    report = bounded_broadcast(city_totals(t), max_broadcast_rows)
+    # Cached so the size check and the join read the report once.
+    report = bounded_broadcast(city_totals(t).cache(), max_broadcast_rows)
     term = F.col("city_filter")
     match = is_blank_col(term) | F.coalesce(
         F.ilike(F.col("customer_city"), contains_pattern_col(term)), F.lit(False))
