@@ -1,4 +1,7 @@
-"""Each query with a reference statement returns the same rows as DuckDB."""
+"""Each query with a reference statement returns the same rows as DuckDB, on the sf0.01
+tables and on the small tables with nulls, repeated rows and repeated keys."""
+
+import os
 
 import pytest
 
@@ -10,14 +13,19 @@ from tests.compare import assert_same, duck, duck_rows, spark_rows
 ORDERED = {"city_distribution", "city_distribution_filtered", "top_products_by_revenue"}
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
 @pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+def con(folder):
+    return duck(folder)
 
 
 @pytest.mark.parametrize("name", available())
-def test_matches_reference(spark, sf001, con, name):
-    df = getattr(jobs, name)(spark, sf001)
+def test_matches_reference(spark, folder, con, name):
+    df = getattr(jobs, name)(spark, folder)
     cols, expected = duck_rows(con, reference_sql(name))
     assert df.columns == cols
     assert_same(spark_rows(df), expected, ordered=name in ORDERED)
