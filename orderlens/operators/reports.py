@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions.json_fields import details_object
 from orderlens.functions.patterns import (contains_pattern, contains_pattern_col, is_blank,
                                           is_blank_col, matches_any)
 from orderlens.operators.sales import (LINE_TOTAL_TYPE, ORDER_TOTAL_TYPE, customer_places,
@@ -46,12 +47,14 @@ def _restrict_orders(df: DataFrame, column: str, order_ids) -> DataFrame:
 
 
 def _customer_header(t: Tables) -> DataFrame:
-    places = customer_places(t.customers)
-    names = t.customers.select(
+    """Per customer, in one projection: the invoice header fields."""
+    obj = details_object("details")
+    return t.customers.select(
         F.col("id").alias("customer_id"),
         F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("customer_name"),
-        F.col("email").alias("customer_email"))
-    return names.join(places, "customer_id", "inner")
+        F.col("email").alias("customer_email"),
+        obj.getField("city").alias("customer_city"),
+        obj.getField("country").alias("customer_country"))
 
 
 def invoice_base(t: Tables, order_ids=None) -> DataFrame:
