@@ -7,9 +7,11 @@ republished after each micro-batch.
 
 ``daily_revenue_late_stream``: daily revenue of streamed orders with a
 lateness limit: the watermark trails the latest order time by
-``lateness``; an order older than that when it arrives is dropped, and a
-day's row is written (once, by the exactly-once file sink) when the
-watermark passes its end.
+``lateness``. A day's row is written (once, by the exactly-once file sink)
+when the watermark passes the day's end; an order of that day arriving
+afterwards is dropped. (Spark judges lateness against the previous
+micro-batch's watermark, so rows arriving in the batch that closes the day
+still count.)
 
 ``customer_sessions_stream``: buying sessions (orders of one customer at
 most ``gap`` apart). A late order can merge two sessions, so sessions are
