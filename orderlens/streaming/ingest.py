@@ -72,9 +72,10 @@ def inbox_append_stream(spark: SparkSession, t: Tables, inbox: DataFrame, out_ro
 def order_line_quarantine_stream(spark: SparkSession, t: Tables, lines: DataFrame, out_root: str) -> DataFrame:
     """Validate streamed order lines; returns the quarantine ``(table_name, id, reason)``."""
     root = out_root.rstrip("/")
+    # The static parents are classified once per run, not once per micro-batch.
     customers = classify_customers(t.customers)
-    products = classify_products(t.products)
-    orders = classify_orders(t.orders, customers)
+    products = classify_products(t.products).checkpoint(eager=True)
+    orders = classify_orders(t.orders, customers).checkpoint(eager=True)
 
     def validate(batch: DataFrame, batch_id: int) -> None:
         commit_folder(spark, batch.select(*LINE_COLUMNS), f"{root}/received/batch={batch_id}")

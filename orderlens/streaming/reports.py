@@ -43,9 +43,11 @@ def city_distribution_stream(spark: SparkSession, t: Tables, lines: DataFrame, o
     """Run the streaming city report over everything available in ``lines``
     and return the current report (also published under ``out_root``)."""
     prices = t.products.select(F.col("id").alias("product_id"), "price")
+    # The static side is computed once per run, not once per micro-batch.
+    places = _order_places(t).checkpoint(eager=True)
     priced = (lines.dropDuplicates(["id"])
               .join(prices, "product_id", "inner")
-              .join(_order_places(t), "order_id", "inner")
+              .join(places, "order_id", "inner")
               .select("order_id", "customer_city", (F.col("quantity") * F.col("price")).alias("amount")))
     # One row per line carrying its amount, plus one row per order's first
     # line carrying the order count; both feed a single aggregation.
