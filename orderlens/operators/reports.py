@@ -13,7 +13,7 @@ revenue, sorted by order count in the requested direction.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.json_fields import details_object
 from orderlens.functions.patterns import (contains_pattern, contains_pattern_col, is_blank,
                                           is_blank_col, matches_any)
-from orderlens.operators.sales import (LINE_TOTAL_TYPE, ORDER_TOTAL_TYPE, customer_places,
-                                       line_amount, order_amounts)
+from orderlens.operators.sales import ORDER_TOTAL_TYPE, customer_places, line_amount, order_amounts
 from orderlens.plans.joins import bounded_broadcast
 from orderlens.sources.tables import Tables, unique_lines, unique_orders
 
@@ -57,45 +56,45 @@ def _customer_header(t: Tables) -> DataFrame:
         obj.getField("country").alias("customer_country"))
 
 
-def invoice_base(t: Tables, order_ids=None) -> DataFrame:
-    """Invoice lines before any search or total: one row per line id whose
-    product, order and customer exist. ``order_ids`` may be None (all), an
-    int, an iterable of ints or a one-column DataFrame of ids."""
+def _products(t: Tables) -> DataFrame:
+    return t.products.select(
+        F.col("id").alias("product_id"), F.col("name").alias("product_name"),
+        F.col("category").alias("product_category"), F.col("price").alias("unit_price"))
+
+
+def _priced_order_lines(t: Tables, order_ids, products: DataFrame) -> DataFrame:
+    """Distinct lines of the chosen orders joined to ``products`` and their
+    order, with the line total. Lines stay partitioned by order_id through
+    both joins, so per-order work after this needs no further shuffle."""
     items = _restrict_orders(t.items, "order_id", order_ids)
     orders = _restrict_orders(t.orders, "id", order_ids)
     lines = unique_lines(items).select("order_id", "product_id", "quantity")
-    products = t.products.select(
-        F.col("id").alias("product_id"), F.col("name").alias("product_name"),
-        F.col("category").alias("product_category"), F.col("price").alias("unit_price"))
     orders = unique_orders(orders).select(F.col("id").alias("order_id"), "customer_id", "created_at")
     return (lines.join(products, "product_id", "inner")
             .join(orders, "order_id", "inner")
-            .join(_customer_header(t), "customer_id", "inner")
             .withColumn("line_total", line_amount("quantity", "unit_price")))
 
 
+def invoice_base(t: Tables, order_ids=None) -> DataFrame:
+    """Invoice lines before any search or total: one row per line id whose
+    product, order and customer exist. ``order_ids`` may be None (all), an
+    int, an iterable of ints or a one-column DataFrame of ids."""
+    return _priced_order_lines(t, order_ids, _products(t)).join(_customer_header(t), "customer_id", "inner")
+
+
 def invoice_lines(t: Tables, order_ids=None, search_term: str | None = None,
                   blank: Callable[[str | None], bool] = is_blank) -> DataFrame:
     """Invoice rows of the chosen orders (all when ``order_ids`` is None),
     unordered. ``blank`` decides which terms mean "no filter"."""
-    items = _restrict_orders(t.items, "order_id", order_ids)
-    orders = _restrict_orders(t.orders, "id", order_ids)
-    products = t.products.select(
-        F.col("id").alias("product_id"), F.col("name").alias("product_name"),
-        F.col("category").alias("product_category"), F.col("price").alias("unit_price"))
+    products = _products(t)
     if not blank(search_term):
         # Filter the catalogue before the join: the search never touches lines.
         products = products.where(matches_any(contains_pattern(search_term),
                                               F.col("product_name"), F.col("product_category")))
-    lines = unique_lines(items).select("order_id", "product_id", "quantity")
-    orders = unique_orders(orders).select(F.col("id").alias("order_id"), "customer_id", "created_at")
-    # Lines stay partitioned by order_id through the product and order joins,
-    # so the per-order total needs no further shuffle; customers join last.
     per_order = Window.partitionBy("order_id")
-    priced = (lines.join(products, "product_id", "inner")
-              .join(orders, "order_id", "inner")
-              .withColumn("line_total", line_amount("quantity", "unit_price"))
+    priced = (_priced_order_lines(t, order_ids, products)
               .withColumn("order_total", F.sum("line_total").over(per_order).cast(ORDER_TOTAL_TYPE)))
+    # Customers join last, after the per-order total.
     return priced.join(_customer_header(t), "customer_id", "inner").select(*INVOICE_COLUMNS)
 
 
