@@ -403,3 +403,7 @@ def request_hit_rates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.customer_cohort_retention(_t(spark, base_dir))
+
+
+def basket_size_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.basket_size_by_city(_t(spark, base_dir))

@@ -217,3 +217,14 @@ def customer_cohort_retention(t: Tables) -> DataFrame:
                     F.months_between("month", "cohort_month").cast("int").alias("months_since_first"),
                     "cohort_size", "active_customers",
                     (F.col("active_customers") / F.col("cohort_size")).alias("retention")))
+
+
+def basket_size_by_city(t: Tables) -> DataFrame:
+    """Per customer city: orders with priced lines, their mean and largest
+    number of priced lines, and their mean and largest amount."""
+    return (sold_orders(t).groupBy("customer_city")
+            .agg(F.count(F.lit(1)).alias("n_orders"),
+                 F.avg("n_lines").cast("double").alias("avg_lines"),
+                 F.max("n_lines").cast("bigint").alias("max_lines"),
+                 F.avg("amount").cast("double").alias("avg_amount"),
+                 F.max("amount").alias("max_amount")))
