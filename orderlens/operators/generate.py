@@ -1,9 +1,9 @@
 """Repeatable synthetic customers, products, orders and order lines.
 
-The generators follow the reference seed's formulas, with row ``i`` (1-based)
+The generators follow fixed formulas of the row number ``i`` (1-based),
 computed independently from ``spark.range`` so generation is spread over all
-tasks and gives the same rows at any partitioning. Where the seed draws at
-random, a draw is a hash of ``(seed, order, slot, attempt)`` instead of a
+tasks and gives the same rows at any partitioning. Where a product is drawn
+at random, the draw is a hash of ``(seed, order, slot, attempt)`` instead of a
 stateful random generator.
 """
 
@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The seed's word lists, in their listed order (0-based position = i mod length).
+# Word lists of the synthetic data, in order (0-based position = i mod length).
 FIRST_NAMES = ["John", "Jane", "Michael", "Sarah", "David", "Emily", "Robert", "Lisa", "James", "Maria",
                "William", "Jennifer", "Richard", "Linda", "Thomas", "Patricia", "Christopher", "Barbara",
                "Daniel", "Elizabeth"]
@@ -32,7 +32,7 @@ PRODUCT_NAMES = ["Laptop", "Smartphone", "Tablet", "Headphones", "Mouse", "Keybo
 CATEGORIES = ["Electronics", "Computers", "Mobile", "Accessories", "Audio", "Networking", "Storage", "Gaming",
               "Office", "Home"]
 
-# The seed's sizes; jobs that read existing tables use those tables' sizes.
+# Default sizes; jobs that read existing tables use those tables' sizes.
 SEED_CUSTOMERS = 10_000
 SEED_PRODUCTS = 8_000
 SEED_ORDERS = 100_000

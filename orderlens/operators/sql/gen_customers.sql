@@ -1,4 +1,4 @@
--- Synthetic customers cycling the seed's name, city and country lists, one per distinct customer id.
+-- Synthetic customers cycling the synthetic name, city and country lists, one per distinct customer id.
 WITH n AS (SELECT count(DISTINCT id) AS c FROM customers),
 lists AS (SELECT
     ['John', 'Jane', 'Michael', 'Sarah', 'David', 'Emily', 'Robert', 'Lisa', 'James', 'Maria', 'William', 'Jennifer',

@@ -1,4 +1,4 @@
--- Synthetic products cycling the seed's product name and category lists, one per distinct product id.
+-- Synthetic products cycling the synthetic product name and category lists, one per distinct product id.
 WITH n AS (SELECT count(DISTINCT id) AS p FROM products),
 lists AS (SELECT
     ['Laptop', 'Smartphone', 'Tablet', 'Headphones', 'Mouse', 'Keyboard', 'Monitor', 'Printer', 'Scanner', 'Webcam',

@@ -13,7 +13,7 @@ TABLE_COLUMNS = {
     "order_items": "id bigint, order_id bigint, product_id bigint, quantity int",
 }
 
-# Table descriptions, as the original schema documents them.
+# Table descriptions stored with the catalog tables.
 TABLE_COMMENTS = {
     "customers": "Customer information with JSON details for flexible metadata",
     "products": "Product catalog with name, category, and price",

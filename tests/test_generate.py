@@ -1,4 +1,4 @@
-"""Synthetic data follows the seed's formulas and supports the original API checks."""
+"""Synthetic data follows its formulas and answers the example requests the reports are built for."""
 
 import datetime as dt
 import json
@@ -73,7 +73,7 @@ def test_invoice_3_storage(seeded):
     assert [(r.product_name, r.order_total) for r in kept] == [("Monitor 6", Decimal("48.00"))]
 
 
-def test_reference_api_checks(seeded):
+def test_example_requests_on_seed_data(seeded):
     inv = reports.invoice(seeded, 45).collect()
     assert len(inv) == 46 and inv[0].customer_name == "Robert Miller"
     assert reports.invoice(seeded, 999999).count() == 0
