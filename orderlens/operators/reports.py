@@ -63,13 +63,17 @@ def _products(t: Tables) -> DataFrame:
 
 
 def _priced_order_lines(t: Tables, order_ids, products: DataFrame) -> DataFrame:
-    """Distinct lines of the chosen orders joined to ``products`` and their
-    order, with the line total. Lines stay partitioned by order_id through
-    both joins, so per-order work after this needs no further shuffle."""
+    """Distinct lines of the chosen orders joined to ``products`` and to their
+    order with its customer header, plus the line total.
+
+    Customers are joined to orders before orders meet lines, so the customer
+    shuffle moves orders, not lines; the lines stay partitioned by order_id
+    from their de-duplication through the order join and the per-order total."""
     items = _restrict_orders(t.items, "order_id", order_ids)
     orders = _restrict_orders(t.orders, "id", order_ids)
     lines = unique_lines(items).select("order_id", "product_id", "quantity")
-    orders = unique_orders(orders).select(F.col("id").alias("order_id"), "customer_id", "created_at")
+    orders = (unique_orders(orders).select(F.col("id").alias("order_id"), "customer_id", "created_at")
+              .join(_customer_header(t), "customer_id", "inner"))
     return (lines.join(products, "product_id", "inner")
             .join(orders, "order_id", "inner")
             .withColumn("line_total", line_amount("quantity", "unit_price")))
@@ -79,7 +83,7 @@ def invoice_base(t: Tables, order_ids=None) -> DataFrame:
     """Invoice lines before any search or total: one row per line id whose
     product, order and customer exist. ``order_ids`` may be None (all), an
     int, an iterable of ints or a one-column DataFrame of ids."""
-    return _priced_order_lines(t, order_ids, _products(t)).join(_customer_header(t), "customer_id", "inner")
+    return _priced_order_lines(t, order_ids, _products(t))
 
 
 def invoice_lines(t: Tables, order_ids=None, search_term: str | None = None,
@@ -92,10 +96,9 @@ def invoice_lines(t: Tables, order_ids=None, search_term: str | None = None,
         products = products.where(matches_any(contains_pattern(search_term),
                                               F.col("product_name"), F.col("product_category")))
     per_order = Window.partitionBy("order_id")
-    priced = (_priced_order_lines(t, order_ids, products)
-              .withColumn("order_total", F.sum("line_total").over(per_order).cast(ORDER_TOTAL_TYPE)))
-    # Customers join last, after the per-order total.
-    return priced.join(_customer_header(t), "customer_id", "inner").select(*INVOICE_COLUMNS)
+    return (_priced_order_lines(t, order_ids, products)
+            .withColumn("order_total", F.sum("line_total").over(per_order).cast(ORDER_TOTAL_TYPE))
+            .select(*INVOICE_COLUMNS))
 
 
 def invoice(t: Tables, order_id: int, search_term: str | None = None,

@@ -14,7 +14,9 @@ Plan shape (the same for every report built here):
   otherwise sort-merge joins, splitting the hot product's partition with
   AQE's skew-join handling;
 * the join with orders and any per-order aggregate reuse the ``order_id``
-  partitioning, so the largest table is shuffled once;
+  partitioning: with the product side broadcast the largest table is
+  shuffled once; when products are too big to broadcast, the lines are
+  shuffled on ``product_id`` for the join and once more on ``order_id``;
 * reports that group above the order level first reduce lines to one row per
   order (``order_amounts``) and only then join customers, which moves one row
   per order, not one per line, across the customer shuffle.
@@ -92,11 +94,11 @@ def sales_lines(t: Tables) -> DataFrame:
         F.col("category").alias("product_category"), F.col("price").alias("unit_price"))
     lines = unique_lines(t.items).select(
         F.col("id").alias("line_id"), "order_id", "product_id", "quantity")
-    orders = unique_orders(t.orders).select(
-        F.col("id").alias("order_id"), "customer_id", "created_at")
+    # Customers meet orders before orders meet lines: the customer shuffle moves orders, not lines.
+    orders = (unique_orders(t.orders).select(F.col("id").alias("order_id"), "customer_id", "created_at")
+              .join(customer_places(t.customers), "customer_id", "inner"))
     return (lines.join(products, "product_id", "inner")
             .join(orders, "order_id", "inner")
-            .join(customer_places(t.customers), "customer_id", "inner")
             .select("line_id", "order_id", "customer_id", "product_id", "created_at",
                     "customer_city", "customer_country", "product_name", "product_category",
                     "quantity", "unit_price",
