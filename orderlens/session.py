@@ -25,9 +25,13 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "orderlens") -> SparkSession:
-    """A session for local runs and tests. On a cluster use the cluster's session."""
+    """A session for local runs and tests, keeping its warehouse and logs in a
+    fresh local folder. On a cluster use the cluster's session."""
+    scratch = tempfile.mkdtemp(prefix="orderlens-local-")
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
+               .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={scratch}/derby.log")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.driver.memory", "8g"))
