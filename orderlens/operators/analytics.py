@@ -17,7 +17,7 @@ from orderlens.operators.sales import (ORDER_TOTAL_TYPE, customer_places, order_
                                        sales_lines, sold_orders, valid_orders)
 from orderlens.operators.sequence import with_previous
 from orderlens.operators.topn import top_n_per_group
-from orderlens.sources.tables import Tables, unique_orders
+from orderlens.sources.tables import Tables, unique_lines, unique_orders
 
 REVENUE_TYPE = ORDER_TOTAL_TYPE
 
@@ -142,8 +142,9 @@ def customer_order_gaps(t: Tables) -> DataFrame:
 
 def order_size_histogram(t: Tables) -> DataFrame:
     """How many orders have each number of distinct lines, 0 included."""
-    lines_per_order = (t.items.select("order_id", "id").dropDuplicates(["order_id", "id"])
-                       .groupBy("order_id").agg(F.count(F.lit(1)).alias("n_lines")))
+    # De-duplicated after one shuffle on order_id, which the count per order reuses.
+    lines_per_order = (unique_lines(t.items).groupBy("order_id")
+                       .agg(F.count(F.lit(1)).alias("n_lines")))
     orders = unique_orders(t.orders).select(F.col("id").alias("order_id"))
     return (orders.join(lines_per_order, "order_id", "left")
             .groupBy(F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"))
