@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import exact, mixing, packing, sharding
+from orderlens.llm import exact, mixing, packing, quality, secrets, sharding
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,3 +37,14 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     return (sharding.shard_by_bytes(documents(spark, folder), 16)
             .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                     F.lit(None).cast("int").alias("grown_shard")))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text counts and the verdict of the quality rules for every document."""
+    return quality.quality_verdicts(documents(spark, folder)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds secrets."""
+    return secrets.secret_lists(secrets.find_secrets(documents(spark, folder)))
