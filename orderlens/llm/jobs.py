@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import exact, mixing, packing, quality, secrets, sharding
+from orderlens.llm import exact, mixing, packing, quality, repeats, secrets, sharding, similar
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,3 +48,14 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds secrets."""
     return secrets.secret_lists(secrets.find_secrets(documents(spark, folder)))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near copies: linked by 85% of their 4-word shingles."""
+    return (similar.similar_groups(documents(spark, folder), length=4, percent=85)
+            .select("doc_id", F.col("size").alias("n_shingles"), "component_id"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of 50 words or more that a document shares with another."""
+    return repeats.repeated_passages(documents(spark, folder))
