@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.baskets import product_pair_counts
+from orderlens.plans.components import connected_components
 from orderlens.sources.tables import Tables
 
 CHECKPOINT_EVERY = 5
@@ -24,33 +25,11 @@ def _undirected(edges: DataFrame, weight: str | None = None) -> DataFrame:
     return forward.unionByName(backward)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(node, component)`` where component is the smallest node id in the
-    node's connected component.
-
-    Each round every node takes the smallest label among itself and its
-    neighbours; labels stop changing after at most diameter rounds. The
-    number of changed labels per round is one scalar."""
-    links = _undirected(edges).select("src", "dst").checkpoint(eager=True)
-    labels = links.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint(eager=True)
-    for round_no in range(1, max_rounds + 1):
-        offered = (links.join(labels.select(F.col("node").alias("src"), F.col("label").alias("offer")), "src")
-                   .groupBy(F.col("dst").alias("node")).agg(F.min("offer").alias("offer")))
-        updated = (labels.join(offered, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.coalesce("offer", "label") < F.col("label")).alias("_changed")))
-        updated = updated.checkpoint(eager=True) if round_no % CHECKPOINT_EVERY == 0 else updated.cache()
-        changed = updated.where("_changed").count()
-        labels.unpersist()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    return labels.select(F.col("node").alias("product_id"), F.col("label").alias("component_id"))
-
-
 def product_co_purchase_components(t: Tables, min_orders: int = 10) -> DataFrame:
-    return connected_components(product_pair_counts(t, min_orders))
+    """``(product_id, component_id)``: the smallest product id that each product is connected to
+    through pairs bought together in at least ``min_orders`` orders."""
+    return (connected_components(product_pair_counts(t, min_orders), "product_a", "product_b")
+            .withColumnsRenamed({"node": "product_id", "component": "component_id"}))
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
