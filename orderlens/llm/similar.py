@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.tables import MAX_BROADCAST_IDS, saved
+from orderlens.llm.tables import MAX_BROADCAST_IDS, saved, without_rows
 from orderlens.llm.words import gram_hashes, word_hashes
 from orderlens.llm.workers import ship_package
 from orderlens.plans.components import connected_components
@@ -92,9 +92,21 @@ def levels(grams: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarr
     return np.where(values[at] == grams, level[at], 0).astype(np.uint8)
 
 
-def allowed_difference(size: Column, other: Column, percent: int) -> Column:
-    """The most n-grams that two sets of these sizes may have apart from each other."""
-    return size + other - 2 * F.ceil(percent * (size + other) / (100 + percent) - 1e-9)
+def least_overlap(size: Column, other: Column, percent: int) -> Column:
+    """The fewest common n-grams with which two sets of these sizes are similar."""
+    return F.ceil(percent * (size + other) / (100 + percent) - 1e-9)
+
+
+def enough_rare(pairs: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` that can still be similar once the first fragment is counted: the rarest
+    n-grams of each text, which the posting lists hold. All others together add less than
+    ``percent`` of the larger text."""
+    met = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
+    rare = lists.select("row", "gram").join(met, "row", "left_semi").groupBy("row").agg(F.collect_list("gram").alias("rare"))
+    both = (pairs.join(rare.select(F.col("row").alias("a"), F.col("rare").alias("_a")), "a")
+            .join(rare.select(F.col("row").alias("b"), F.col("rare").alias("_b")), "b"))
+    others = F.ceil(percent * F.greatest("size_a", "size_b") / 100 - 1e-9) - 1
+    return both.where(F.size(F.array_intersect("_a", "_b")) + others >= least_overlap(F.col("size_a"), F.col("size_b"), percent)).drop("_a", "_b")
 
 
 def count_overlaps(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
@@ -152,15 +164,16 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80, id_col:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["row", "fragment", "grams"])
 
     def verified(pairs: DataFrame) -> DataFrame:
-        pairs = saved(pairs, "pairs")
+        pairs = saved(enough_rare(pairs, lists, percent), "pairs")
         met = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
         fragments = saved(texts.select("row", "text").join(bounded_broadcast(met, MAX_BROADCAST_IDS), "row", "left_semi")
                           .mapInArrow(cut, "row long, fragment long, grams array<long>"), "fragments")
-        sizes = pairs.select("a", "b", "sizes")
-        return saved(count_overlaps(pairs.select("a", "b"), fragments).join(sizes, ["a", "b"])
-                     .where(100 * F.col("overlap") >= percent * (F.col("sizes") - F.col("overlap"))).select("a", "b"), "links")
+        counted = count_overlaps(pairs.select("a", "b"), fragments).join(pairs, ["a", "b"])
+        union = F.col("size_a") + F.col("size_b") - F.col("overlap")
+        return saved(counted.where(100 * F.col("overlap") >= percent * union).select("a", "b"), "links")
 
-    distinct = texts.select("row", "text").join(first.select(F.col("first").alias("row")), "row", "left_semi")
+    repeated = rows.join(first, "digest").where("row != first").select(F.col("row").alias("row_id"))
+    distinct = without_rows(texts.select(F.col("row").alias("row_id"), "text"), repeated)
     postings = distinct.mapInArrow(prefixes, "row long, gram long, size long, before long")
     listed = Window.partitionBy("gram")
     lists = saved(postings.select("*", F.min(F.struct("before", "row", "size")).over(listed).alias("lead"),
@@ -169,11 +182,14 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80, id_col:
 
     def possible(other_size: Column, other_before: Column) -> Column:
         return ((100 * F.least(size, other_size) >= percent * F.greatest(size, other_size))
-                & (before + other_before <= allowed_difference(size, other_size, percent)))
+                & (before + other_before <= size + other_size - 2 * least_overlap(size, other_size, percent)))
 
     stars = lists.where((F.col("row") != F.col("lead.row")) & possible(F.col("lead.size"), F.col("lead.before")))
-    pair = [F.least("row", "_row").alias("a"), F.greatest("row", "_row").alias("b"), (size + F.col("_size")).alias("sizes")]
+    turned = F.col("row") > F.col("_row")
+    pair = [F.least("row", "_row").alias("a"), F.greatest("row", "_row").alias("b"),
+            F.when(turned, F.col("_size")).otherwise(size).alias("size_a"), F.when(turned, size).otherwise(F.col("_size")).alias("size_b")]
     tried = stars.select("*", F.col("lead.row").alias("_row"), F.col("lead.size").alias("_size")).select(*pair).distinct()
+    tried = saved(tried, "tried")
     links = verified(tried)
     joined = saved(connected_components(links, "a", "b"), "joined")
 
@@ -184,7 +200,7 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80, id_col:
                                     .alias("open")).where("open").drop("open", "component"), "open_lists")
     other = open_lists.select("gram", *[F.col(c).alias(f"_{c}") for c in ("row", "size", "before", "group")])
     rest = (open_lists.join(other, "gram").where((F.col("group") < F.col("_group")) & possible(F.col("_size"), F.col("_before")))
-            .select(*pair).distinct())
+            .select(*pair).distinct().join(tried, ["a", "b"], "left_anti"))
     links = links.unionByName(verified(rest))
     components = saved(connected_components(links, "a", "b"), "components")
 
