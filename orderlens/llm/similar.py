@@ -181,8 +181,8 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80, id_col:
     size, before = F.col("size"), F.col("before")
 
     def possible(other_size: Column, other_before: Column) -> Column:
-        return ((100 * F.least(size, other_size) >= percent * F.greatest(size, other_size))
-                & (before + other_before <= size + other_size - 2 * least_overlap(size, other_size, percent)))
+        """Whether two texts can be similar whose first common n-gram is this one."""
+        return F.least(size - before, other_size - other_before) >= least_overlap(size, other_size, percent)
 
     stars = lists.where((F.col("row") != F.col("lead.row")) & possible(F.col("lead.size"), F.col("lead.before")))
     turned = F.col("row") > F.col("_row")
