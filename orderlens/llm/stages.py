@@ -1,7 +1,7 @@
 """Corpus operators as filters: documents in, the documents that stay out.
 
-Each stage stores its input with row numbers, judges the rows by number, and drops or rewrites
-them, so ids may be null or repeated and columns may have any name.
+Each stage names the rows by their place in the stored input, judges them by that name, and drops
+or rewrites them, so ids may be null or repeated and columns may have any name.
 """
 
 from __future__ import annotations

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +15,8 @@ from orderlens.session import scratch_path
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Row ids broadcast to drop rows without moving texts: 8 bytes each, so 16 MB at most.
-MAX_BROADCAST_IDS = 2_000_000
+# Row ids broadcast to drop rows without moving texts, about 100 bytes each at most.
+MAX_BROADCAST_IDS = 500_000
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -29,10 +30,16 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` stored as ``(row_id, doc)``: a unique number and the whole row
-    as a struct, so columns of the input can never clash with an operator's own."""
-    return saved(docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("doc")),
-                 "numbered")
+    """The rows of ``docs`` as ``(row_id, doc)``: an id that no other row has and the whole row as
+    a struct, so columns of the input can never clash with an operator's own.
+
+    ``docs`` must be read straight from files; their names and the rows' places in them are the
+    ids, so nothing is copied. Rows that come from elsewhere are stored first."""
+    whole = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("doc")
+    try:
+        return docs.select(F.concat_ws(":", "_metadata.file_path", "_metadata.row_index").alias("row_id"), whole)
+    except AnalysisException:
+        return saved(docs.select(F.monotonically_increasing_id().cast("string").alias("row_id"), whole), "numbered")
 
 
 def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
