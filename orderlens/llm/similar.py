@@ -197,9 +197,12 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80, id_col:
     group = F.coalesce("component", "row")
     named = lists.drop("lead").join(joined.withColumnRenamed("node", "row"), "row", "left").withColumn("group", group)
     open_lists = saved(named.select("row", "gram", "size", "before", "group", (F.min("group").over(listed) != F.max("group").over(listed))
-                                    .alias("open")).where("open").drop("open", "component"), "open_lists")
-    other = open_lists.select("gram", *[F.col(c).alias(f"_{c}") for c in ("row", "size", "before", "group")])
-    rest = (open_lists.join(other, "gram").where((F.col("group") < F.col("_group")) & possible(F.col("_size"), F.col("_before")))
+                                    .alias("open")).where("open").drop("open")
+                       .withColumn("prior", F.lag("gram").over(Window.partitionBy("row").orderBy("before"))), "open_lists")
+    other = open_lists.select("gram", *[F.col(c).alias(f"_{c}") for c in ("row", "size", "before", "group", "prior")])
+    # Two texts that share the n-gram before this one as well have met in that list.
+    met_before = F.coalesce(F.col("prior") == F.col("_prior"), F.lit(False))
+    rest = (open_lists.join(other, "gram").where((F.col("group") < F.col("_group")) & ~met_before & possible(F.col("_size"), F.col("_before")))
             .select(*pair).distinct().join(tried, ["a", "b"], "left_anti"))
     links = links.unionByName(verified(rest))
     components = saved(connected_components(links, "a", "b"), "components")
