@@ -1,11 +1,11 @@
 """Typed access to the free-form ``customers.details`` JSON text.
 
 ``details`` should hold exactly one JSON object. To test that and extract its
-fields in a single parse, the text is wrapped as ``[details]`` and parsed as an
-array of objects: text with anything after the object (a second object,
-comments, stray words), cut-off text, single quotes, bare words, or a
-top-level value that is not an object all fail to parse or do not yield one
-object. A repeated key keeps its last value, and numbers come back as their
+fields, the text is wrapped as ``[details]`` and parsed as an array of objects:
+text with anything after the object (a second object, comments, stray words),
+cut-off text, single quotes, bare words, or a top-level value that is not an
+object all fail to parse or do not yield one object. A stray ``]`` would close
+that wrapper early, so the text must also parse as the value of ``{"v": ...}``. A repeated key keeps its last value, and numbers come back as their
 text, so a ``zip_code`` stored as a number or as a string reads the same way.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 DETAIL_FIELDS = ("city", "country", "zip_code", "phone")
 _WRAPPED_SCHEMA = "array<struct<" + ", ".join(f"{f}: string" for f in DETAIL_FIELDS) + ">>"
-_PARSE_OPTIONS = {"allowSingleQuotes": "false"}
+_PARSE_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def details_object(details: Column | str) -> Column:
@@ -24,7 +24,8 @@ def details_object(details: Column | str) -> Column:
     is not exactly one valid JSON object."""
     col = F.col(details) if isinstance(details, str) else details
     parsed = F.from_json(F.concat(F.lit("["), col, F.lit("]")), _WRAPPED_SCHEMA, _PARSE_OPTIONS)
-    return F.when(F.size(parsed) == 1, F.get(parsed, 0))
+    inner = F.from_json(F.concat(F.lit('{"v":'), col, F.lit("}")), "v struct<city: string>", _PARSE_OPTIONS)
+    return F.when((F.size(parsed) == 1) & inner["v"].isNotNull(), F.get(parsed, 0))
 
 
 def details_is_valid(details: Column | str) -> Column:

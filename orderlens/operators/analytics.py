@@ -123,10 +123,6 @@ def top_customers_per_city(t: Tables, n: int = 3) -> DataFrame:
     return ranked.select("customer_city", F.col("rank").cast("int"), "customer_id", "revenue")
 
 
-def _micros(col: str):
-    return F.unix_micros(F.col(col).cast("timestamp"))
-
-
 def customer_order_gaps(t: Tables) -> DataFrame:
     """Each order with its customer's previous order and the whole seconds since it.
 
@@ -135,7 +131,7 @@ def customer_order_gaps(t: Tables) -> DataFrame:
     orders = unique_orders(t.orders).where(F.col("created_at").isNotNull()).select(
         F.col("id").alias("order_id"), "customer_id", "created_at")
     scanned = with_previous(orders, "customer_id", ["created_at", "order_id"], ["created_at", "order_id"])
-    gap = F.floor((_micros("created_at") - _micros("previous_created_at")) / F.lit(1_000_000)).cast("bigint")
+    gap = F.expr("CAST(floor(CAST(CAST(created_at - previous_created_at AS INTERVAL SECOND) AS DECIMAL(18, 6))) AS BIGINT)")
     return scanned.select("order_id", "customer_id", "created_at", "previous_order_id",
                           gap.alias("gap_seconds"))
 

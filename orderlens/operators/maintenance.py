@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.plans.joins import bounded_broadcast
-from orderlens.plans.storage import commit_folder, write_snapshot
+from orderlens.plans.storage import commit_folder, path_exists, write_snapshot
 from orderlens.sources.tables import Tables, unique_lines, unique_orders
 
 INBOX_COLUMNS = ["batch_no", "line_id", "order_id", "product_id", "quantity", "received_at"]
@@ -114,7 +114,14 @@ def append_inbox_lines(inbox: DataFrame, items: DataFrame, orders: DataFrame, pr
     the original lines plus the ``appended`` folder. Returns the appended rows.
     """
     spark = inbox.sparkSession
+    root = out_root.rstrip("/")
     rows = inbox.select(*INBOX_COLUMNS).distinct()
+    if path_exists(spark, f"{root}/appended"):
+        # Lines appended earlier count as existing, and their batches are done.
+        earlier = appended_lines(spark, root)
+        done = spark.read.parquet(f"{root}/rejected").select("batch_no").union(earlier.select("batch_no")).distinct()
+        rows = rows.join(done, "batch_no", "left_anti").select(*INBOX_COLUMNS)
+        items = items.select("id", "order_id", "product_id", "quantity").unionByName(earlier.drop("batch_no"))
     start = _max_id((items, "id"), (rows, "line_id"))
     judged = judge_inbox(rows, items, orders, products)
     numbered = with_new_ids(judged, "line_id", start, INBOX_COLUMNS).checkpoint(eager=True)
@@ -122,7 +129,6 @@ def append_inbox_lines(inbox: DataFrame, items: DataFrame, orders: DataFrame, pr
     accepted = numbered.where(F.size("reasons") == 0).select(
         F.col("line_id").alias("id"), "order_id", "product_id", "quantity", "batch_no")
     rejected = numbered.where(F.size("reasons") > 0)
-    root = out_root.rstrip("/")
     for b in batches:
         commit_folder(spark, accepted.where(F.col("batch_no") == b).drop("batch_no"),
                        f"{root}/appended/batch_no={b}")

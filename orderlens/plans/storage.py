@@ -68,7 +68,9 @@ def commit_folder(spark: SparkSession, df: DataFrame, final: str) -> bool:
     df.write.mode("errorifexists").parquet(staging)
     fs.mkdirs(target.getParent())
     _, staged = _jvm_path(spark, staging)
-    return bool(fs.rename(staged, target))
+    if not fs.rename(staged, target):
+        raise OSError(f"{staging} could not be renamed to {final}")
+    return True
 
 
 def cluster_by(df: DataFrame, key: str) -> DataFrame:

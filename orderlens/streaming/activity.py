@@ -35,16 +35,14 @@ def _event_time(col: str) -> F.Column:
 
 
 def hourly_request_counts_stream(spark: SparkSession, requests: DataFrame, out_root: str) -> DataFrame:
+    """Requests per hour and endpoint. Late requests count in their own hour, however late."""
     root = out_root.rstrip("/")
-    counts = (requests.withColumn("_event_time", _event_time("requested_at"))
-              .withWatermark("_event_time", "1 day")
-              .dropDuplicatesWithinWatermark(["request_id"])
-              .groupBy(F.window("_event_time", "1 hour").alias("w"), "endpoint")
+    counts = (requests.dropDuplicates(["request_id"])
+              .groupBy(F.date_trunc("hour", "requested_at").cast("timestamp_ntz").alias("window_start"), "endpoint")
               .agg(F.count(F.lit(1)).alias("n_requests")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_snapshot(batch.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "endpoint",
-                                    "n_requests"), root, "hourly_counts")
+        write_snapshot(batch.select("window_start", "endpoint", "n_requests"), root, "hourly_counts")
 
     run_until_caught_up(counts.writeStream.outputMode("complete").foreachBatch(publish), f"{root}/_checkpoint")
     return read_snapshot(spark, root, "hourly_counts")

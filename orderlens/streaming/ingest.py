@@ -27,6 +27,8 @@ from orderlens.sources.tables import SCHEMAS, Tables
 from orderlens.streaming.common import run_until_caught_up
 
 LINE_COLUMNS = ["id", "order_id", "product_id", "quantity"]
+# Generated line ids start here: far above any id that a later batch may supply.
+GENERATED_IDS = 1 << 62
 APPENDED_SCHEMA = "id bigint, order_id bigint, product_id bigint, quantity int, batch_no int"
 
 
@@ -36,24 +38,28 @@ def _appended(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(APPENDED_SCHEMA).parquet(f"{root}/appended").select(*LINE_COLUMNS, "batch_no")
 
 
-def apply_inbox_batch(spark: SparkSession, t: Tables, rows: DataFrame, batch_no: int, root: str) -> bool:
-    """Judge one inbox batch against the current lines and commit it.
-    Returns False when the batch was already applied."""
-    if path_exists(spark, f"{root}/appended/batch_no={batch_no}"):
+def apply_inbox_batch(spark: SparkSession, t: Tables, rows: DataFrame, batch_no: int, root: str, part: int = 0) -> bool:
+    """Judge the rows of an inbox batch that came as delivery ``part`` and commit them.
+
+    A batch may come in several parts and be sent again: only rows that an earlier part brought
+    already are skipped. Returns False when this part was already applied."""
+    place = f"batch_no={batch_no}/part={part}"
+    if path_exists(spark, f"{root}/appended/{place}"):
         return False
     current = t.items.select(*LINE_COLUMNS).unionByName(_appended(spark, root).select(*LINE_COLUMNS))
     distinct_rows = rows.select(*INBOX_COLUMNS).distinct()
-    start = 0
-    for df, col in ((current, "id"), (distinct_rows, "line_id")):
-        value = df.agg(F.max(col)).first()[0]
-        start = max(start, int(value)) if value is not None else start
+    if path_exists(spark, f"{root}/handled"):
+        handled = spark.read.schema(distinct_rows.schema).parquet(f"{root}/handled")
+        distinct_rows = distinct_rows.subtract(handled.where(F.col("part") != part).select(*INBOX_COLUMNS))
+    distinct_rows = distinct_rows.checkpoint(eager=True)
+    start = max(GENERATED_IDS, current.agg(F.max("id")).first()[0] or 0)
     judged = judge_inbox(distinct_rows, current, t.orders, t.products)
     numbered = with_new_ids(judged, "line_id", start, INBOX_COLUMNS).checkpoint(eager=True)
     accepted = numbered.where(F.size("reasons") == 0).select(
         F.col("line_id").alias("id"), "order_id", "product_id", "quantity")
-    commit_folder(spark, numbered.where(F.size("reasons") > 0).drop("batch_no"),
-                  f"{root}/rejected/batch_no={batch_no}")
-    return commit_folder(spark, accepted, f"{root}/appended/batch_no={batch_no}")
+    commit_folder(spark, numbered.where(F.size("reasons") > 0).drop("batch_no"), f"{root}/rejected/{place}")
+    commit_folder(spark, distinct_rows.drop("batch_no"), f"{root}/handled/{place}")
+    return commit_folder(spark, accepted, f"{root}/appended/{place}")
 
 
 def inbox_append_stream(spark: SparkSession, t: Tables, inbox: DataFrame, out_root: str) -> DataFrame:
@@ -63,7 +69,7 @@ def inbox_append_stream(spark: SparkSession, t: Tables, inbox: DataFrame, out_ro
     def apply(batch: DataFrame, batch_id: int) -> None:
         staged = batch.checkpoint(eager=True)
         for (batch_no,) in staged.select("batch_no").distinct().orderBy("batch_no").collect():
-            apply_inbox_batch(spark, t, staged.where(F.col("batch_no") == batch_no), batch_no, root)
+            apply_inbox_batch(spark, t, staged.where(F.col("batch_no") == batch_no), batch_no, root, batch_id)
 
     run_until_caught_up(inbox.writeStream.foreachBatch(apply), f"{root}/_checkpoint")
     return _appended(spark, root)

@@ -72,12 +72,9 @@ def invoice_requests_stream(spark: SparkSession, t: Tables, requests: DataFrame,
     """Answer invoice requests as they arrive; each micro-batch's answers are
     committed once to ``<out_root>/answers/batch=<id>``."""
     root = out_root.rstrip("/")
-    # A request redelivered within a day of its first delivery is answered once.
-    invoice_requests = (requests.where(F.col("endpoint") == "invoice")
-                        .withColumn("_event_time", F.col("requested_at").cast("timestamp"))
-                        .withWatermark("_event_time", "1 day")
-                        .dropDuplicatesWithinWatermark(["request_id"])
-                        .drop("_event_time"))
+    # A redelivered request is answered once, and a late one is answered too: without a
+    # watermark the state keeps every request id.
+    invoice_requests = requests.where(F.col("endpoint") == "invoice").dropDuplicates(["request_id"])
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         commit_folder(spark, answer_invoice_requests(t, batch), f"{root}/answers/batch={batch_id}")

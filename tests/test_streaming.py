@@ -100,3 +100,28 @@ def test_hourly_counts_equal_batch_counts(spark, tmp_path):
                 .groupBy(F.date_trunc("hour", F.col("requested_at").cast("timestamp")).cast("timestamp_ntz")
                          .alias("window_start"), "endpoint").count())
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_late_requests_are_counted_in_their_own_hour(spark, tmp_path):
+    # Made-up log: each file is nine days older than the one before.
+    log = [(i, dt.datetime(2025, 3, 28, 12) - dt.timedelta(days=9 * i), "invoice", None, None, None, None) for i in range(3)]
+    source = str(tmp_path / "log")
+    for row in log:
+        spark.createDataFrame([row], SCHEMAS["api_requests"]).coalesce(1).write.mode("append").parquet(source)
+    stream = spark.readStream.schema(SCHEMAS["api_requests"]).option("maxFilesPerTrigger", 1).parquet(source)
+    counts = activity.hourly_request_counts_stream(spark, stream, str(tmp_path / "counts")).collect()
+    assert sorted(r.window_start for r in counts) == sorted(r[1] for r in log)
+
+
+def test_inbox_batch_in_several_files_is_applied_whole(spark, tmp_path):
+    # Made-up inbox: one batch in three files, the last of which repeats the first.
+    t, at = tables(spark), dt.datetime(2025, 1, 1)
+    rows = [(1, None, 1, 5, 1, at), (1, 900, 2, 1, 2, at), (1, None, 1, 5, 1, at)]
+    source, out = str(tmp_path / "inbox"), str(tmp_path / "out")
+    for row in rows:
+        spark.createDataFrame([row], SCHEMAS["order_item_inbox"]).coalesce(1).write.mode("append").parquet(source)
+    stream = spark.readStream.schema(SCHEMAS["order_item_inbox"]).option("maxFilesPerTrigger", 1).parquet(source)
+    appended = ingest.inbox_append_stream(spark, t, stream, out).collect()
+    assert spark.read.parquet(f"{out}/handled").count() == 2
+    assert len(appended) + spark.read.parquet(f"{out}/rejected").count() == 2
+    assert all(r.id == 900 or r.id > ingest.GENERATED_IDS for r in appended)
