@@ -14,31 +14,50 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from orderlens.llm.workers import ship_package
 
 # The split pattern that belongs to the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_50k.tiktoken"
+VOCABULARY = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 0
 # Tokens whose cuts are planned together; bounds a task's memory.
 PLANNED_TOKENS = 2_000_000
 
 SCHEMA = ("id {id}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
-_encoders: dict[str, tuple[tiktoken.Encoding, np.ndarray]] = {}
+_encoders: dict[str, tuple[Encoder, np.ndarray]] = {}
 
 
-def encoder(tokenizer_dir: str) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The encoding, and for each token id whether its text ends a sentence or line. Loaded
-    once per Python worker."""
+class Encoder:
+    """Token ids of whole texts; a special token's name in a text is ordinary text.
+
+    Of two libraries that share the vocabulary, the faster one takes all texts but those whose
+    white space is too long for its split pattern."""
+
+    def __init__(self, tokenizer_dir: str, ranks: dict[bytes, int]):
+        self.fast = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.full = Tokenizer.from_file(os.path.join(tokenizer_dir, VOCABULARY))
+        self.full.encode_special_tokens = True
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, disallowed_special=())
+        except ValueError:  # the pattern ran out of stack
+            return np.array(self.full.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
+def encoder(tokenizer_dir: str) -> tuple[Encoder, np.ndarray]:
+    """The encoder, and for each token id whether its text ends a sentence or line. Loaded once
+    per Python worker."""
     if tokenizer_dir not in _encoders:
         with open(os.path.join(tokenizer_dir, RANKS), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         ends = np.zeros(max(ranks.values()) + 1, bool)
         ends[[rank for token, rank in ranks.items() if token.rstrip(b"\"')")[-1:] in (b".", b"!", b"?", b"\n")]] = True
-        _encoders[tokenizer_dir] = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks,
-                                                     special_tokens={}), ends
+        _encoders[tokenizer_dir] = Encoder(tokenizer_dir, ranks), ends
     return _encoders[tokenizer_dir]
 
 
@@ -146,7 +165,7 @@ def pack(docs: DataFrame, tokenizer_dir: str, limit: int = 1024, sentence_cost:
         for batch in batches:
             types = [batch.schema.field(0).type, *[pa.int64()] * 6]
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encoding.encode_to_numpy(text.as_py() or "", disallowed_special=())
+                ids = encoding.encode(text.as_py() or "")
                 doc_ids.append(doc_id)
                 streams.append(np.append(ids, END_OF_DOCUMENT).astype("<u4"))
                 held += len(streams[-1])
