@@ -8,6 +8,8 @@ resulting DataFrame. They make each block runnable and testable on its own.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +24,10 @@ PATTERN_TERM = "mere"
 
 
 def table_scan(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The order lines read with their declared schema."""
-    return read_table(spark, base_dir, "order_items")
+    """The stored rows of the four tables with their declared types; columns that a table lacks are null."""
+    names = ("customers", "products", "purchase_orders", "order_items")
+    scans = [read_table(spark, base_dir, name).select(F.lit(name).alias("table_name"), "*") for name in names]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
 
 
 def gen_unique_picks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -126,15 +130,15 @@ def line_total(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def round_money(spark: SparkSession, base_dir: str) -> DataFrame:
-    """City revenue rounded to two places, halves away from zero."""
-    return city_totals(load_tables(spark, base_dir)).select(
-        "customer_city", F.round("total_amount_usd", 2).cast("decimal(32,2)").alias("total_amount_usd"))
+    """The mean order amount per city, rounded to cents with halves away from zero."""
+    mean = F.col("total_amount_usd") / F.col("number_of_orders")
+    return city_totals(load_tables(spark, base_dir)).select("customer_city", F.round(mean, 2).alias("mean_order_usd"))
 
 
 def numeric_cast(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Prices and quantities cast with explicit precision and scale."""
-    return priced_items(load_tables(spark, base_dir)).select(
-        "line_id", F.col("price").cast("decimal(10,2)").alias("price"), F.col("quantity").cast("int").alias("quantity"))
+    """Zip codes, stored as text, as numbers; null where they are not."""
+    customers = read_table(spark, base_dir, "customers")
+    return customers.select("id", detail_field("details", "zip_code").try_cast("bigint").alias("zip_number"))
 
 
 def random_int(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -148,9 +152,9 @@ def random_int(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def json_get_value(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The details city as a JSON value (variant), NULL for text that is not JSON."""
+    """The details city as a JSON value (variant), NULL for text that is not JSON. A repeated key keeps its last value."""
     customers = read_table(spark, base_dir, "customers")
-    return customers.select("id", F.variant_get(F.try_parse_json("details"), "$.city", "variant").alias("city"))
+    return customers.select("id", F.from_json("details", "city variant")["city"].alias("city"))
 
 
 def json_get_text(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import (analytics, baskets, exports, generate, graph, integrity, learning, loading,
-                                 maintenance, quality, reports, seeding, sketches)
+                                 maintenance, product_insights, quality, reports, seeding, sketches)
 from orderlens.plans import sql_functions
 from orderlens.streaming import activity as streaming_activity
 from orderlens.streaming import ingest as streaming_ingest
@@ -275,6 +275,11 @@ def append_inbox_lines(spark: SparkSession, base_dir: str) -> DataFrame:
                                           t.products, scratch_path(spark, "inbox-append"))
 
 
+def merge_duplicate_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge customers with the same email; the new tables go below the shared location."""
+    return maintenance.merge_duplicate_customers(_t(spark, base_dir), scratch_path(spark, "merged-customers"))
+
+
 def delete_orders_cascade(spark: SparkSession, base_dir: str) -> DataFrame:
     return maintenance.delete_orders_cascade(read_table(spark, base_dir, "deletion_requests"), _t(spark, base_dir),
                                              scratch_path(spark, "delete-orders"))
@@ -407,3 +412,16 @@ def customer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def basket_size_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.basket_size_by_city(_t(spark, base_dir))
+
+
+def repeat_purchase_interval(spark: SparkSession, base_dir: str) -> DataFrame:
+    return product_insights.repeat_purchase_interval(_t(spark, base_dir))
+
+
+def unusual_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines with over 20 times their product's median quantity."""
+    return product_insights.unusual_order_lines(_t(spark, base_dir))
+
+
+def search_term_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return product_insights.search_term_coverage(_t(spark, base_dir), read_table(spark, base_dir, "api_requests"))

@@ -29,15 +29,14 @@ def country_distribution(t: Tables) -> DataFrame:
                  F.sum("amount").cast("decimal(32,2)").alias("total_amount_usd")))
 
 
-def _priced_lines_of_valid_orders(t: Tables) -> DataFrame:
+def _priced_lines_of_valid_orders(t: Tables, *carry: str) -> DataFrame:
     """Priced lines whose order and the order's customer exist."""
-    return priced_items(t).join(valid_orders(t).select("order_id"), "order_id", "left_semi")
+    return priced_items(t, *carry).join(valid_orders(t).select("order_id"), "order_id", "left_semi")
 
 
 def category_revenue(t: Tables) -> DataFrame:
     """Orders, lines, units and revenue per product category (exact text)."""
-    categories = t.products.select(F.col("id").alias("product_id"), "category")
-    per_order = (_priced_lines_of_valid_orders(t).join(categories, "product_id", "inner")
+    per_order = (_priced_lines_of_valid_orders(t, "category")
                  .groupBy("category", "order_id")
                  .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("quantity").alias("units"),
                       F.sum("amount").alias("revenue")))

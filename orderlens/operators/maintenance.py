@@ -14,12 +14,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlens.operators.quality import normalized_email
 from orderlens.plans.joins import bounded_broadcast
-from orderlens.plans.storage import commit_folder, path_exists, write_snapshot
+from orderlens.plans.storage import commit_folder, load_numbers, write_snapshot
 from orderlens.sources.tables import Tables, unique_lines, unique_orders
 
 INBOX_COLUMNS = ["batch_no", "line_id", "order_id", "product_id", "quantity", "received_at"]
-ID_BUCKETS = 4096
+LINE_COLUMNS = ["id", "order_id", "product_id", "quantity"]
+# Generated line ids start here: far above any id that a later batch may supply.
+GENERATED_IDS = 1 << 62
+ROWS_PER_BUCKET = 50_000
+# Ids and pairs of an inbox that are broadcast to cut the order lines down to them.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 # ------------------------------------------------------------------- ids --
@@ -34,15 +40,15 @@ def _max_id(*cols: tuple[DataFrame, str]) -> int:
     return best
 
 
-def with_new_ids(df: DataFrame, id_col: str, start_after: int, order_cols: list[str],
-                 buckets: int = ID_BUCKETS) -> DataFrame:
+def with_new_ids(df: DataFrame, id_col: str, start_after: int, order_cols: list[str]) -> DataFrame:
     """Give rows with a NULL ``id_col`` distinct new ids ``start_after + 1, ...``.
 
     A global row number would run in one task. Instead rows are spread over
     hash buckets of their own values, each bucket's size is counted, the
-    buckets' starting offsets are a running sum over at most ``buckets`` rows,
-    and rows are numbered within their bucket. The numbering depends only on
+    buckets' starting offsets are a running sum over one row per bucket, and
+    rows are numbered within their bucket. The number of buckets follows the row count. The numbering depends only on
     the rows' values, so the same input gives the same ids on every run."""
+    buckets = df.count() // ROWS_PER_BUCKET + 1
     key = F.pmod(F.xxhash64(*[F.col(c) for c in order_cols]), F.lit(buckets))
     missing = df.where(F.col(id_col).isNull()).withColumn("_bucket", key)
     sizes = missing.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
@@ -74,8 +80,12 @@ def _flag(cond: Column, reason: str) -> Column:
 def judge_inbox(rows: DataFrame, items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct inbox rows (with ``line_id`` possibly NULL) and the reasons
     each is rejected for, judged together against the existing tables."""
-    line_ids = unique_lines(items).select(F.col("id").alias("line_id"), F.lit(True).alias("_id_taken"))
-    pairs = (items.select("order_id", "product_id").where(F.col("product_id").isNotNull()).distinct()
+    # Only lines that share an id or a pair with the inbox matter.
+    asked_ids = bounded_broadcast(rows.select("line_id").where("line_id IS NOT NULL").distinct(), MAX_BROADCAST_KEYS)
+    asked_pairs = bounded_broadcast(rows.select("order_id", "product_id").distinct(), MAX_BROADCAST_KEYS)
+    line_ids = (items.select(F.col("id").alias("line_id")).join(asked_ids, "line_id", "left_semi").distinct()
+                .withColumn("_id_taken", F.lit(True)))
+    pairs = (items.select("order_id", "product_id").join(asked_pairs, ["order_id", "product_id"], "left_semi").distinct()
              .withColumn("_pair_taken", F.lit(True)))
     order_ids = unique_orders(orders).select(F.col("id").alias("order_id"), F.lit(True).alias("_order_ok"))
     product_ids = products.select(F.col("id").alias("product_id"), F.lit(True).alias("_product_ok"))
@@ -103,44 +113,63 @@ def judge_inbox(rows: DataFrame, items: DataFrame, orders: DataFrame, products:
 
 def append_inbox_lines(inbox: DataFrame, items: DataFrame, orders: DataFrame, products: DataFrame,
                        out_root: str) -> DataFrame:
-    """Append accepted inbox lines to the order lines, batch by batch.
-
-    All inbox rows are judged together against the existing lines, orders
-    and products; new ids are numbered over the distinct inbox rows. Each
-    batch's accepted rows go to ``<out_root>/appended/batch_no=<n>`` and its
-    rejected rows (with reasons) to ``<out_root>/rejected/batch_no=<n>``,
-    each committed by a rename; a batch already committed is skipped, so a
-    rerun or a resent batch appends nothing twice. The order lines table is
-    the original lines plus the ``appended`` folder. Returns the appended rows.
-    """
-    spark = inbox.sparkSession
-    root = out_root.rstrip("/")
-    rows = inbox.select(*INBOX_COLUMNS).distinct()
-    if path_exists(spark, f"{root}/appended"):
-        # Lines appended earlier count as existing, and their batches are done.
-        earlier = appended_lines(spark, root)
-        done = spark.read.parquet(f"{root}/rejected").select("batch_no").union(earlier.select("batch_no")).distinct()
-        rows = rows.join(done, "batch_no", "left_anti").select(*INBOX_COLUMNS)
-        items = items.select("id", "order_id", "product_id", "quantity").unionByName(earlier.drop("batch_no"))
-    start = _max_id((items, "id"), (rows, "line_id"))
-    judged = judge_inbox(rows, items, orders, products)
-    numbered = with_new_ids(judged, "line_id", start, INBOX_COLUMNS).checkpoint(eager=True)
-    batches = [r[0] for r in numbered.select("batch_no").distinct().orderBy("batch_no").collect()]
-    accepted = numbered.where(F.size("reasons") == 0).select(
-        F.col("line_id").alias("id"), "order_id", "product_id", "quantity", "batch_no")
-    rejected = numbered.where(F.size("reasons") > 0)
-    for b in batches:
-        commit_folder(spark, accepted.where(F.col("batch_no") == b).drop("batch_no"),
-                       f"{root}/appended/batch_no={b}")
-        commit_folder(spark, rejected.where(F.col("batch_no") == b).drop("batch_no"),
-                       f"{root}/rejected/batch_no={b}")
+    """Append accepted inbox lines to the order lines table ``<out_root>/order_items``.
+
+    The first run starts the table with ``items``; each run adds the lines it accepts, so the
+    table always holds old and new lines together. Rows are judged against the whole table. A
+    row that an earlier run judged is skipped, whatever batch it comes in, so a rerun or a
+    resent batch appends nothing twice and the late part of a split batch is not lost.
+
+    A run's judgements are committed first, by one rename; the table's new part and the rejected
+    rows (``<out_root>/rejected``, with reasons) follow from them. The next run completes
+    what a stopped run left out. Returns all appended rows."""
+    spark, root = inbox.sparkSession, out_root.rstrip("/")
+    judged_root = f"{root}/judged"
+    commit_folder(spark, items.select(*LINE_COLUMNS, F.lit(None).cast("int").alias("batch_no")), f"{root}/order_items/load=0")
+    rows, loads = inbox.select(*INBOX_COLUMNS).distinct(), load_numbers(spark, judged_root)
+    if loads:
+        _publish_load(spark, root, loads[-1])
+        rows = rows.subtract(spark.read.parquet(judged_root).select(*INBOX_COLUMNS))
+    rows = rows.checkpoint(eager=True)
+    if not rows.isEmpty():
+        lines, load = order_lines(spark, root), max(loads, default=0) + 1
+        start = max(GENERATED_IDS, _max_id((lines, "id"), (rows, "line_id")))
+        judged = judge_inbox(rows, lines, orders, products).withColumn("id", F.col("line_id")).checkpoint(eager=True)
+        commit_folder(spark, with_new_ids(judged, "id", start, INBOX_COLUMNS), f"{judged_root}/load={load}")
+        _publish_load(spark, root, load)
     return appended_lines(spark, root)
 
 
+def _publish_load(spark: SparkSession, root: str, load: int) -> None:
+    judged = spark.read.parquet(f"{root}/judged/load={load}")
+    commit_folder(spark, judged.where(F.size("reasons") > 0).drop("id"), f"{root}/rejected/load={load}")
+    commit_folder(spark, judged.where(F.size("reasons") == 0).select(*LINE_COLUMNS, "batch_no"), f"{root}/order_items/load={load}")
+
+
+def order_lines(spark: SparkSession, out_root: str) -> DataFrame:
+    """The order lines table: original lines (``load`` 0) and appended ones."""
+    return (spark.read.schema("id bigint, order_id bigint, product_id bigint, quantity int, batch_no int, load int")
+            .parquet(f"{out_root.rstrip('/')}/order_items"))
+
+
 def appended_lines(spark: SparkSession, out_root: str) -> DataFrame:
-    return (spark.read.schema("id bigint, order_id bigint, product_id bigint, quantity int, batch_no int")
-            .parquet(f"{out_root.rstrip('/')}/appended")
-            .select("id", "order_id", "product_id", "quantity", "batch_no"))
+    return order_lines(spark, out_root).where("load > 0").select(*LINE_COLUMNS, "batch_no")
+
+
+# ----------------------------------------------------------------- merges --
+
+def merge_duplicate_customers(t: Tables, out_root: str) -> DataFrame:
+    """Merge customers whose emails are equal but for case and outer white space into the lowest
+    id, publish new snapshots of customers and orders, and list the merged accounts."""
+    keyed = t.customers.select("id", normalized_email().alias("email")).where("email != ''")
+    kept = keyed.groupBy("email").agg(F.min("id").alias("kept_id"))
+    merged = (keyed.join(kept, "email").where("id != kept_id").select(F.col("id").alias("customer_id"), "kept_id")
+              .checkpoint(eager=True))
+    write_snapshot(t.customers.join(merged, F.col("id") == F.col("customer_id"), "left_anti"), out_root, "customers")
+    moved = t.orders.join(merged, "customer_id", "left").select("id", F.coalesce("kept_id", "customer_id").alias("customer_id"), "created_at")
+    write_snapshot(moved, out_root, "orders", "id")
+    counts = unique_orders(t.orders).groupBy("customer_id").agg(F.count("*").alias("n_orders"))
+    return merged.join(counts, "customer_id", "left").select("customer_id", "kept_id", F.coalesce("n_orders", F.lit(0)).cast("bigint").alias("n_orders"))
 
 
 # --------------------------------------------------------------- defaults --

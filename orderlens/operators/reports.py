@@ -14,6 +14,7 @@ revenue, sorted by order count in the requested direction.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -149,9 +150,12 @@ def city_totals(t: Tables, city_filter: str | None = None,
     unique), then customers are joined and cities aggregated with a partial
     aggregate before the small final shuffle."""
     places = customer_places(t.customers).select("customer_id", "customer_city")
+    orders = unique_orders(t.orders).select(F.col("id").alias("order_id"), "customer_id")
     if not blank(city_filter):
+        # Lines of other cities' orders go before any line is priced.
         places = places.where(F.ilike(F.col("customer_city"), F.lit(contains_pattern(city_filter))))
-    orders = unique_orders(t.orders).select(F.col("id").alias("order_id"), "customer_id")
+        chosen = orders.join(places, "customer_id", "left_semi").select("order_id")
+        t = replace(t, items=t.items.join(chosen, "order_id", "left_semi"))
     return (order_amounts(t)
             .join(orders, "order_id", "inner")
             .join(places, "customer_id", "inner")

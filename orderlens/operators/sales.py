@@ -50,12 +50,13 @@ def customer_places(customers: DataFrame) -> DataFrame:
     )
 
 
-def priced_items(t: Tables) -> DataFrame:
+def priced_items(t: Tables, *carry: str) -> DataFrame:
     """Distinct lines whose product exists, with the product's price:
-    ``line_id, order_id, product_id, quantity, price, amount``."""
+    ``line_id, order_id, product_id, quantity, price, amount``, and the
+    product columns named in ``carry``."""
     lines = unique_lines(t.items).select(
         F.col("id").alias("line_id"), "order_id", "product_id", "quantity")
-    prices = t.products.select(F.col("id").alias("product_id"), "price")
+    prices = t.products.select(F.col("id").alias("product_id"), "price", *carry)
     return (lines.join(prices, "product_id", "inner")
             .withColumn("amount", line_amount()))
 

@@ -57,6 +57,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def load_numbers(spark: SparkSession, folder: str) -> list[int]:
+    """The numbers of the ``load=<n>`` folders in ``folder``, ascending."""
+    fs, hpath = _jvm_path(spark, folder)
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return sorted(int(name.removeprefix("load=")) for name in names if name.startswith("load="))
+
+
 def commit_folder(spark: SparkSession, df: DataFrame, final: str) -> bool:
     """Write ``df`` to a staging folder and rename it to ``final``, so the
     folder appears complete or not at all. Returns False, writing nothing,
@@ -64,7 +71,9 @@ def commit_folder(spark: SparkSession, df: DataFrame, final: str) -> bool:
     fs, target = _jvm_path(spark, final)
     if fs.exists(target):
         return False
-    staging = f"{final.rstrip('/')}.staging-{uuid.uuid4().hex}"
+    # Readers skip names that start with an underscore, so rows left by a stopped run stay unseen.
+    parent, _, name = final.rstrip("/").rpartition("/")
+    staging = f"{parent}/_staging-{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(staging)
     fs.mkdirs(target.getParent())
     _, staged = _jvm_path(spark, staging)

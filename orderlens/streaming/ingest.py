@@ -21,18 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators.loading import classify_customers, classify_lines, classify_orders, classify_products
-from orderlens.operators.maintenance import INBOX_COLUMNS, judge_inbox, with_new_ids
+from orderlens.operators.maintenance import GENERATED_IDS, INBOX_COLUMNS, LINE_COLUMNS, judge_inbox, with_new_ids
 from orderlens.plans.storage import commit_folder, path_exists, read_snapshot, write_snapshot
 from orderlens.sources.tables import SCHEMAS, Tables
 from orderlens.streaming.common import run_until_caught_up
 
-LINE_COLUMNS = ["id", "order_id", "product_id", "quantity"]
-# Generated line ids start here: far above any id that a later batch may supply.
-GENERATED_IDS = 1 << 62
 APPENDED_SCHEMA = "id bigint, order_id bigint, product_id bigint, quantity int, batch_no int"
 
 
-def _appended(spark: SparkSession, root: str) -> DataFrame:
+def appended_lines(spark: SparkSession, root: str) -> DataFrame:
     if not path_exists(spark, f"{root}/appended"):
         return spark.createDataFrame([], APPENDED_SCHEMA)
     return spark.read.schema(APPENDED_SCHEMA).parquet(f"{root}/appended").select(*LINE_COLUMNS, "batch_no")
@@ -46,7 +43,7 @@ def apply_inbox_batch(spark: SparkSession, t: Tables, rows: DataFrame, batch_no:
     place = f"batch_no={batch_no}/part={part}"
     if path_exists(spark, f"{root}/appended/{place}"):
         return False
-    current = t.items.select(*LINE_COLUMNS).unionByName(_appended(spark, root).select(*LINE_COLUMNS))
+    current = t.items.select(*LINE_COLUMNS).unionByName(appended_lines(spark, root).select(*LINE_COLUMNS))
     distinct_rows = rows.select(*INBOX_COLUMNS).distinct()
     if path_exists(spark, f"{root}/handled"):
         handled = spark.read.schema(distinct_rows.schema).parquet(f"{root}/handled")
@@ -72,7 +69,7 @@ def inbox_append_stream(spark: SparkSession, t: Tables, inbox: DataFrame, out_ro
             apply_inbox_batch(spark, t, staged.where(F.col("batch_no") == batch_no), batch_no, root, batch_id)
 
     run_until_caught_up(inbox.writeStream.foreachBatch(apply), f"{root}/_checkpoint")
-    return _appended(spark, root)
+    return appended_lines(spark, root)
 
 
 def order_line_quarantine_stream(spark: SparkSession, t: Tables, lines: DataFrame, out_root: str) -> DataFrame:

@@ -207,5 +207,7 @@ def test_segments_and_recommendations_cover_their_inputs(spark, sf0001):
               .select("customer_id", "product_id").collect()}
     recs = learning.product_recommendations(t, k=5).collect()
     assert recs and not any((r.customer_id, r.product_id) in bought for r in recs)
+    given = Counter(r.customer_id for r in recs)
+    assert {n for n in given.values()} == {5}
     forecast = learning.daily_revenue_forecast(t, horizon_days=7).collect()
     assert forecast and all(r.forecast_revenue >= 0 for r in forecast)

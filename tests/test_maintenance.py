@@ -60,6 +60,29 @@ def test_append_rejects_by_rule_and_is_idempotent(spark, tmp_path):
     assert len(again) == 2
 
 
+def test_append_takes_the_late_part_of_a_batch(spark, tmp_path):
+    t, root = tables(spark), str(tmp_path / "inbox")
+    first = spark.createDataFrame([(1, None, 3, 2, 2, T), (1, None, 99, 1, 1, T)], INBOX_SCHEMA)
+    late = spark.createDataFrame([(1, None, 3, 2, 2, T), (1, None, 7, 1, 4, T), (1, 77, 7, 2, 1, T), (1, None, 3, 2, 5, T)], INBOX_SCHEMA)
+    maintenance.append_inbox_lines(first, t.items, t.orders, t.products, root)
+    appended = maintenance.append_inbox_lines(late, t.items, t.orders, t.products, root).collect()
+    assert sorted((r.order_id, r.product_id, r.quantity) for r in appended) == [(3, 2, 2), (7, 1, 4), (7, 2, 1)]
+    table = maintenance.order_lines(spark, root).collect()
+    assert len({r.id for r in table}) == len(table) == t.items.count() + 3
+    rejected = spark.read.parquet(f"{root}/rejected").collect()
+    assert sorted(r.reasons for r in rejected) == [["order_missing"], ["pair_exists"]]
+
+
+def test_merging_customers_moves_their_orders_once(spark, tmp_path):
+    people = [(1, "A", "A", " A@x\n", "{}"), (2, "B", "B", "a@X", "{}"), (3, "C", "C", " ", "{}"), (4, "D", "D", " ", "{}"), (5, "E", "E", None, "{}")]
+    t = tables(spark, customers=people, orders=[(1, 2, T), (1, 2, T), (2, 1, T), (3, 9, None)])
+    assert [tuple(r) for r in maintenance.merge_duplicate_customers(t, str(tmp_path)).collect()] == [(2, 1, 1)]
+    after = Tables(read_snapshot(spark, str(tmp_path), "customers"), t.products, read_snapshot(spark, str(tmp_path), "orders"), t.items)
+    assert sorted(r.id for r in after.customers.collect()) == [1, 3, 4, 5]
+    assert sorted((r.id, r.customer_id) for r in after.orders.collect()) == [(1, 1), (1, 1), (2, 1), (3, 9)]
+    assert maintenance.merge_duplicate_customers(after, str(tmp_path / "again")).count() == 0
+
+
 def simulate_deletions(requests, customers, products, orders, items):
     """Apply deletion requests one at a time, as a database would."""
     customers, products = set(customers), set(products)

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from orderlens.operators import loading, reports
-from orderlens.operators.maintenance import appended_lines
+from orderlens.streaming.ingest import appended_lines
 from orderlens.sources.tables import SCHEMAS
 from orderlens.streaming import activity, ingest
 from orderlens.streaming import reports as stream_reports
