@@ -169,7 +169,8 @@ def integrity_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return loading.quarantine_bad_rows(_t(spark, base_dir))
+    """Write the rows that the load would reject to a new table in the shared location and list them."""
+    return loading.write_quarantine(_t(spark, base_dir), scratch_path(spark, "quarantine"))
 
 
 def load_order_tables(spark: SparkSession, base_dir: str) -> DataFrame:

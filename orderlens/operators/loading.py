@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.json_fields import details_is_valid
-from orderlens.plans.storage import read_snapshot, write_snapshot
+from orderlens.plans.storage import read_snapshot, write_snapshot, write_snapshots
 from orderlens.sources.tables import SCHEMAS, Tables, unique_lines, unique_orders
 
 QUARANTINE_COLUMNS = ["table_name", "id", "reason"]
@@ -25,16 +25,11 @@ def _reasons(*pairs: tuple[Column, str]) -> Column:
     return F.array_compact(F.array(*[F.when(cond, F.lit(reason)) for cond, reason in pairs]))
 
 
-def _with_repeat_rule(df: DataFrame, keys: list[str], reason: str) -> DataFrame:
-    """Add ``reason`` to rows whose key columns equal those of a lower id that
-    passes every other rule."""
-    keepers = (df.where(F.size("reasons") == 0).groupBy(*keys)
-               .agg(F.min("id").alias("_keeper")))
-    flagged = df.join(keepers, keys, "left")
-    repeat = F.col("_keeper").isNotNull() & (F.col("id") > F.col("_keeper"))
-    return (flagged.withColumn("reasons", F.when(repeat, F.array_append("reasons", F.lit(reason)))
-                               .otherwise(F.col("reasons")))
-            .drop("_keeper"))
+def _flag_repeats(df: DataFrame, reason: str) -> DataFrame:
+    """Add ``reason`` to rows above ``_keeper``, the lowest id with the same
+    key that passes every other rule."""
+    repeated = F.when(F.col("id") > F.col("_keeper"), F.array_append("reasons", F.lit(reason)))
+    return df.withColumn("reasons", repeated.otherwise(F.col("reasons"))).drop("_keeper")
 
 
 def classify_customers(customers: DataFrame) -> DataFrame:
@@ -42,7 +37,8 @@ def classify_customers(customers: DataFrame) -> DataFrame:
         (F.col("email").isNull(), "email_null"),
         (F.col("details").isNull(), "details_null"),
         (F.col("details").isNotNull() & ~details_is_valid("details"), "details_invalid")))
-    return _with_repeat_rule(base, ["email"], "email_repeated")
+    keepers = base.where(F.size("reasons") == 0).groupBy("email").agg(F.min("id").alias("_keeper"))
+    return _flag_repeats(base.join(keepers, "email", "left"), "email_repeated")
 
 
 def classify_products(products: DataFrame) -> DataFrame:
@@ -65,9 +61,9 @@ def classify_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def classify_lines(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Order lines with their reasons; ``orders`` and ``products`` are the
-    classified parents."""
-    lines = (unique_lines(items)
-             .join(_kept_ids(products, "product_id"), "product_id", "left")
+    classified parents. After the product join the lines are shuffled once, by
+    order; every later step finds them in place."""
+    lines = (unique_lines(items.join(_kept_ids(products, "product_id"), "product_id", "left"))
              .join(_kept_ids(orders, "order_id"), "order_id", "left"))
     base = lines.withColumn("reasons", _reasons(
         (F.col("quantity").isNull(), "quantity_null"),
@@ -75,7 +71,9 @@ def classify_lines(items: DataFrame, orders: DataFrame, products: DataFrame) ->
         (F.col("product_id").isNull(), "product_null"),
         (F.col("product_id").isNotNull() & F.col("_product_id_kept").isNull(), "product_missing"),
         (F.col("_order_id_kept").isNull(), "order_missing"))).drop("_product_id_kept", "_order_id_kept")
-    return _with_repeat_rule(base, ["order_id", "product_id"], "pair_repeated")
+    passing = F.when(F.size("reasons") == 0, F.col("id"))
+    return _flag_repeats(base.withColumn("_keeper", F.min(passing).over(Window.partitionBy("order_id", "product_id"))),
+                         "pair_repeated")
 
 
 def classify(t: Tables) -> dict[str, DataFrame]:
@@ -102,6 +100,13 @@ def quarantine_bad_rows(t: Tables) -> DataFrame:
     return quarantine_rows(classify(t))
 
 
+def write_quarantine(t: Tables, out_root: str) -> DataFrame:
+    """Publish the rows that the load would reject, with their reasons, as
+    table ``quarantine`` under ``out_root``; returns ``(table_name, id, reason)``."""
+    write_snapshot(quarantine_rows(classify(t), with_row=True), out_root, "quarantine")
+    return read_snapshot(t.items.sparkSession, out_root, "quarantine").select(*QUARANTINE_COLUMNS)
+
+
 # Clean table name, raw table name, clustering key of the written layout.
 LOAD_TARGETS = [
     ("customers", "customers", None),
@@ -116,27 +121,26 @@ def load_order_tables(t: Tables, out_root: str) -> DataFrame:
     quarantine as snapshots under ``out_root``.
 
     The classification is checkpointed to the shared checkpoint folder so the
-    clean tables and the quarantine are written from one computation. Each
-    output is published only after it is fully written, so a rerun after a
-    stop replaces, never doubles, the tables. Returns per table the rows read,
-    kept and rejected, computed from the written outputs.
+    clean tables and the quarantine are written from one computation. All
+    outputs are published together once they are fully written, so a stop
+    leaves the old tables and a rerun replaces, never doubles, them. Returns
+    per table the rows read, kept and rejected, computed from the written outputs.
     """
     spark = t.customers.sparkSession
     classified = {name: df.checkpoint(eager=True) for name, df in classify(t).items()}
     raw_by_name = {"customers": t.customers, "products": t.products,
                    "purchase_orders": t.orders, "order_items": t.items}
-    for clean_name, raw_name, key in LOAD_TARGETS:
+    outputs = {"quarantine": quarantine_rows(classified, with_row=True)}
+    for clean_name, raw_name, _ in LOAD_TARGETS:
         columns = [c.split()[0] for c in SCHEMAS[raw_name].split(", ")]
-        kept = classified[raw_name].where(F.size("reasons") == 0).select(*columns)
-        write_snapshot(kept, out_root, clean_name, key)
-    write_snapshot(quarantine_rows(classified, with_row=True), out_root, "quarantine")
+        outputs[clean_name] = classified[raw_name].where(F.size("reasons") == 0).select(*columns)
+    write_snapshots(outputs, out_root, {name: key for name, _, key in LOAD_TARGETS if key})
     quarantine = read_snapshot(spark, out_root, "quarantine")
     read_n = reduce(lambda a, b: a.unionByName(b), [
-        raw_by_name[raw].groupBy(F.lit(raw).alias("table_name")).agg(F.count(F.lit(1)).alias("rows_read"))
+        raw_by_name[raw].agg(F.lit(raw).alias("table_name"), F.count(F.lit(1)).alias("rows_read"))
         for _, raw, _ in LOAD_TARGETS])
     kept_n = reduce(lambda a, b: a.unionByName(b), [
-        read_snapshot(spark, out_root, clean).groupBy(F.lit(raw).alias("table_name"))
-        .agg(F.count(F.lit(1)).alias("rows_kept"))
+        read_snapshot(spark, out_root, clean).agg(F.lit(raw).alias("table_name"), F.count(F.lit(1)).alias("rows_kept"))
         for clean, raw, _ in LOAD_TARGETS])
     rejected_n = quarantine.groupBy("table_name").agg(F.countDistinct("id").alias("rows_rejected"))
     return (read_n.join(kept_n, "table_name", "left").join(rejected_n, "table_name", "left")

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.quality import normalized_email
 from orderlens.plans.joins import bounded_broadcast
-from orderlens.plans.storage import commit_folder, load_numbers, write_snapshot
+from orderlens.plans.storage import commit_folder, entry_numbers, write_snapshots
 from orderlens.sources.tables import Tables, unique_lines, unique_orders
 
 INBOX_COLUMNS = ["batch_no", "line_id", "order_id", "product_id", "quantity", "received_at"]
 LINE_COLUMNS = ["id", "order_id", "product_id", "quantity"]
+CLUSTER_KEYS = {"orders": "id", "order_items": "order_id"}
 # Generated line ids start here: far above any id that a later batch may supply.
 GENERATED_IDS = 1 << 62
 ROWS_PER_BUCKET = 50_000
@@ -126,7 +127,7 @@ def append_inbox_lines(inbox: DataFrame, items: DataFrame, orders: DataFrame, pr
     spark, root = inbox.sparkSession, out_root.rstrip("/")
     judged_root = f"{root}/judged"
     commit_folder(spark, items.select(*LINE_COLUMNS, F.lit(None).cast("int").alias("batch_no")), f"{root}/order_items/load=0")
-    rows, loads = inbox.select(*INBOX_COLUMNS).distinct(), load_numbers(spark, judged_root)
+    rows, loads = inbox.select(*INBOX_COLUMNS).distinct(), entry_numbers(spark, judged_root, "load=")
     if loads:
         _publish_load(spark, root, loads[-1])
         rows = rows.subtract(spark.read.parquet(judged_root).select(*INBOX_COLUMNS))
@@ -165,9 +166,9 @@ def merge_duplicate_customers(t: Tables, out_root: str) -> DataFrame:
     kept = keyed.groupBy("email").agg(F.min("id").alias("kept_id"))
     merged = (keyed.join(kept, "email").where("id != kept_id").select(F.col("id").alias("customer_id"), "kept_id")
               .checkpoint(eager=True))
-    write_snapshot(t.customers.join(merged, F.col("id") == F.col("customer_id"), "left_anti"), out_root, "customers")
+    left = t.customers.join(merged, F.col("id") == F.col("customer_id"), "left_anti")
     moved = t.orders.join(merged, "customer_id", "left").select("id", F.coalesce("kept_id", "customer_id").alias("customer_id"), "created_at")
-    write_snapshot(moved, out_root, "orders", "id")
+    write_snapshots({"customers": left, "orders": moved}, out_root, {"orders": "id"})
     counts = unique_orders(t.orders).groupBy("customer_id").agg(F.count("*").alias("n_orders"))
     return merged.join(counts, "customer_id", "left").select("customer_id", "kept_id", F.coalesce("n_orders", F.lit(0)).cast("bigint").alias("n_orders"))
 
@@ -198,8 +199,8 @@ def delete_orders_cascade(requests: DataFrame, t: Tables, out_root: str,
     removed_orders = unique_orders(t.orders).select("id").join(wanted, "id", "left_semi")
     gone = bounded_broadcast(removed_orders.select(F.col("id").alias("order_id")), max_broadcast_rows)
     removed_lines = unique_lines(t.items).select("id", "order_id").join(gone, "order_id", "left_semi")
-    write_snapshot(t.orders.join(removed_orders, "id", "left_anti"), out_root, "orders", "id")
-    write_snapshot(t.items.join(gone, "order_id", "left_anti"), out_root, "order_items", "order_id")
+    write_snapshots({"orders": t.orders.join(removed_orders, "id", "left_anti"),
+                     "order_items": t.items.join(gone, "order_id", "left_anti")}, out_root, CLUSTER_KEYS)
     return (removed_orders.select(F.lit("purchase_orders").alias("table_name"), "id")
             .unionByName(removed_lines.select(F.lit("order_items").alias("table_name"), "id")))
 
@@ -283,9 +284,10 @@ def apply_deletion_requests(requests: DataFrame, t: Tables, out_root: str) -> Da
     gone_customers = by_target.where(F.col("target") == "customer").select(F.col("customer_id").alias("id"))
     gone_products = by_target.where(F.col("target") == "product").select(F.col("product_id").alias("id"))
     gone_orders = deleted_orders.select(F.col("order_id").alias("id"))
-    write_snapshot(t.customers.join(gone_customers, "id", "left_anti"), out_root, "customers")
-    write_snapshot(t.products.join(gone_products, "id", "left_anti"), out_root, "products")
-    write_snapshot(t.orders.join(gone_orders, "id", "left_anti"), out_root, "orders", "id")
-    write_snapshot(t.items.join(gone_orders.select(F.col("id").alias("order_id")), "order_id", "left_anti"),
-                   out_root, "order_items", "order_id")
+    write_snapshots({
+        "customers": t.customers.join(gone_customers, "id", "left_anti"),
+        "products": t.products.join(gone_products, "id", "left_anti"),
+        "orders": t.orders.join(gone_orders, "id", "left_anti"),
+        "order_items": t.items.join(gone_orders.select(F.col("id").alias("order_id")), "order_id", "left_anti"),
+    }, out_root, CLUSTER_KEYS)
     return outcomes

@@ -72,11 +72,10 @@ def _priced_order_lines(t: Tables, order_ids, products: DataFrame) -> DataFrame:
     from their de-duplication through the order join and the per-order total."""
     items = _restrict_orders(t.items, "order_id", order_ids)
     orders = _restrict_orders(t.orders, "id", order_ids)
-    lines = unique_lines(items).select("order_id", "product_id", "quantity")
+    lines = unique_lines(items.join(products, "product_id", "inner")).drop("id")
     orders = (unique_orders(orders).select(F.col("id").alias("order_id"), "customer_id", "created_at")
               .join(_customer_header(t), "customer_id", "inner"))
-    return (lines.join(products, "product_id", "inner")
-            .join(orders, "order_id", "inner")
+    return (lines.join(orders, "order_id", "inner")
             .withColumn("line_total", line_amount("quantity", "unit_price")))
 
 

@@ -7,16 +7,15 @@ in exact decimals: ``int * decimal(10,2)`` is ``decimal(21,2)``, a sum of those
 
 Plan shape (the same for every report built here):
 
-* lines are de-duplicated after one shuffle on ``order_id``;
 * products are joined on ``product_id``. The product table grows with the
   data, so no broadcast is forced: Spark broadcasts it only while its
   (estimated or, with AQE, measured) size is under the broadcast threshold and
   otherwise sort-merge joins, splitting the hot product's partition with
   AQE's skew-join handling;
-* the join with orders and any per-order aggregate reuse the ``order_id``
-  partitioning: with the product side broadcast the largest table is
-  shuffled once; when products are too big to broadcast, the lines are
-  shuffled on ``product_id`` for the join and once more on ``order_id``;
+* the priced lines are then shuffled on ``order_id`` and de-duplicated there;
+* the join with orders and any per-order aggregate reuse that partitioning:
+  with the product side broadcast the largest table is shuffled once,
+  otherwise twice;
 * reports that group above the order level first reduce lines to one row per
   order (``order_amounts``) and only then join customers, which moves one row
   per order, not one per line, across the customer shuffle.
@@ -54,11 +53,10 @@ def priced_items(t: Tables, *carry: str) -> DataFrame:
     """Distinct lines whose product exists, with the product's price:
     ``line_id, order_id, product_id, quantity, price, amount``, and the
     product columns named in ``carry``."""
-    lines = unique_lines(t.items).select(
-        F.col("id").alias("line_id"), "order_id", "product_id", "quantity")
     prices = t.products.select(F.col("id").alias("product_id"), "price", *carry)
-    return (lines.join(prices, "product_id", "inner")
-            .withColumn("amount", line_amount()))
+    return (unique_lines(t.items.join(prices, "product_id", "inner"))
+            .select(F.col("id").alias("line_id"), "order_id", "product_id", "quantity", "price", *carry,
+                    line_amount().alias("amount")))
 
 
 def valid_orders(t: Tables) -> DataFrame:
@@ -93,13 +91,11 @@ def sales_lines(t: Tables) -> DataFrame:
     products = t.products.select(
         F.col("id").alias("product_id"), F.col("name").alias("product_name"),
         F.col("category").alias("product_category"), F.col("price").alias("unit_price"))
-    lines = unique_lines(t.items).select(
-        F.col("id").alias("line_id"), "order_id", "product_id", "quantity")
+    lines = unique_lines(t.items.join(products, "product_id", "inner")).withColumnRenamed("id", "line_id")
     # Customers meet orders before orders meet lines: the customer shuffle moves orders, not lines.
     orders = (unique_orders(t.orders).select(F.col("id").alias("order_id"), "customer_id", "created_at")
               .join(customer_places(t.customers), "customer_id", "inner"))
-    return (lines.join(products, "product_id", "inner")
-            .join(orders, "order_id", "inner")
+    return (lines.join(orders, "order_id", "inner")
             .select("line_id", "order_id", "customer_id", "product_id", "created_at",
                     "customer_city", "customer_country", "product_name", "product_category",
                     "quantity", "unit_price",

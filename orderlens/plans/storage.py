@@ -1,22 +1,25 @@
 """Table snapshots, clustered layouts and JSON line exports.
 
 Parquet folders have no transactions, so a table is published as a
-*snapshot*: the data is written to a fresh folder ``<root>/<name>/snap-<id>``
-and only then is the small pointer file ``<root>/<name>/_CURRENT`` replaced
-to name it. Readers follow the pointer, so they see either the old or the new
-snapshot, never a half-written one; a job stopped half-way leaves an unused
-folder and the old pointer. Old snapshots are kept for readers still using
-them; removing them is a retention decision left to the operator.
+*snapshot*: the data is written to a fresh folder ``<root>/<name>/snap-<id>``.
+A small manifest names the current folder of every table under ``<root>``;
+each change writes a whole new manifest and renames it to the next number in
+``<root>/_published``. Readers follow the newest manifest, so tables published
+together change together, and nobody sees a half-written one; a job stopped
+half-way leaves unused folders and the old manifest. One job at a time may
+publish under a root. Old snapshots are kept for readers still using them;
+removing them is a retention decision left to the operator.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-POINTER = "_CURRENT"
+MANIFESTS = "_published"
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -35,10 +38,8 @@ def _write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def _read_text_file(spark: SparkSession, path: str) -> str | None:
+def _read_text_file(spark: SparkSession, path: str) -> str:
     fs, hpath = _jvm_path(spark, path)
-    if not fs.exists(hpath):
-        return None
     jvm = spark.sparkContext._jvm
     stream = fs.open(hpath)
     try:
@@ -57,11 +58,18 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def load_numbers(spark: SparkSession, folder: str) -> list[int]:
-    """The numbers of the ``load=<n>`` folders in ``folder``, ascending."""
+def entry_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The numbers n of the entries ``<prefix><n>`` in ``folder``, ascending."""
     fs, hpath = _jvm_path(spark, folder)
     names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
-    return sorted(int(name.removeprefix("load=")) for name in names if name.startswith("load="))
+    return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    fs, old = _jvm_path(spark, source)
+    _, new = _jvm_path(spark, target)
+    if fs.exists(new) or not fs.rename(old, new):
+        raise OSError(f"{source} could not be renamed to {target}")
 
 
 def commit_folder(spark: SparkSession, df: DataFrame, final: str) -> bool:
@@ -76,9 +84,7 @@ def commit_folder(spark: SparkSession, df: DataFrame, final: str) -> bool:
     staging = f"{parent}/_staging-{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(staging)
     fs.mkdirs(target.getParent())
-    _, staged = _jvm_path(spark, staging)
-    if not fs.rename(staged, target):
-        raise OSError(f"{staging} could not be renamed to {final}")
+    _rename(spark, staging, final)
     return True
 
 
@@ -89,24 +95,37 @@ def cluster_by(df: DataFrame, key: str) -> DataFrame:
     return df.repartitionByRange(key).sortWithinPartitions(key)
 
 
+def write_snapshots(tables: dict[str, DataFrame], root: str, cluster_keys: dict[str, str] | None = None) -> dict[str, str]:
+    """Write each table as a new snapshot under ``root``, then publish all of
+    them at once. Returns the snapshot folders by table name."""
+    root, folders = root.rstrip("/"), {}
+    for name, df in tables.items():
+        key = (cluster_keys or {}).get(name)
+        folders[name] = f"{root}/{name}/snap-{uuid.uuid4().hex}"
+        (cluster_by(df, key) if key else df).write.mode("errorifexists").parquet(folders[name])
+    spark = next(iter(tables.values())).sparkSession
+    version = max(entry_numbers(spark, f"{root}/{MANIFESTS}", "version-"), default=0) + 1
+    draft = f"{root}/{MANIFESTS}/draft-{uuid.uuid4().hex}"
+    _write_text_file(spark, draft, json.dumps(published_tables(spark, root) | folders))
+    _rename(spark, draft, f"{root}/{MANIFESTS}/version-{version}")
+    return folders
+
+
 def write_snapshot(df: DataFrame, root: str, name: str, cluster_key: str | None = None) -> str:
     """Write ``df`` as a new snapshot of table ``name`` under ``root`` and
     publish it. Returns the snapshot folder."""
-    spark = df.sparkSession
-    folder = f"{root.rstrip('/')}/{name}/snap-{uuid.uuid4().hex}"
-    data = cluster_by(df, cluster_key) if cluster_key else df
-    data.write.mode("errorifexists").parquet(folder)
-    _write_text_file(spark, f"{root.rstrip('/')}/{name}/{POINTER}", folder)
-    return folder
+    return write_snapshots({name: df}, root, {name: cluster_key} if cluster_key else None)[name]
 
 
-def current_snapshot(spark: SparkSession, root: str, name: str) -> str | None:
-    pointer = _read_text_file(spark, f"{root.rstrip('/')}/{name}/{POINTER}")
-    return pointer.strip() if pointer else None
+def published_tables(spark: SparkSession, root: str) -> dict[str, str]:
+    """The current snapshot folder of every table published under ``root``."""
+    folder = f"{root.rstrip('/')}/{MANIFESTS}"
+    versions = entry_numbers(spark, folder, "version-")
+    return json.loads(_read_text_file(spark, f"{folder}/version-{versions[-1]}")) if versions else {}
 
 
 def read_snapshot(spark: SparkSession, root: str, name: str, schema: str | None = None) -> DataFrame:
-    folder = current_snapshot(spark, root, name)
+    folder = published_tables(spark, root).get(name)
     if folder is None:
         raise FileNotFoundError(f"no published snapshot of {name} under {root}")
     reader = spark.read.schema(schema) if schema else spark.read

@@ -14,8 +14,9 @@ micro-batch's watermark, so rows arriving in the batch that closes the day
 still count.)
 
 ``customer_sessions_stream``: buying sessions (orders of one customer at
-most ``gap`` apart). A late order can merge two sessions, so sessions are
-recomputed from all distinct orders received so far after each micro-batch.
+most ``gap`` apart). A late order can merge two sessions, so each micro-batch
+rebuilds the sessions of the customers it has orders of, and of no others; a
+customer's last rebuild counts.
 """
 
 from __future__ import annotations
@@ -92,13 +93,18 @@ def customer_sessions_stream(spark: SparkSession, orders: DataFrame, out_root: s
 
     def rebuild(batch: DataFrame, batch_id: int) -> None:
         commit_folder(spark, batch.select("id", "customer_id", "created_at"), f"{root}/received/batch={batch_id}")
-        received = (spark.read.schema(SCHEMAS["purchase_orders"] + ", batch int").parquet(f"{root}/received")
-                    .select("id", "customer_id", "created_at").dropDuplicates(["id"]))
-        write_snapshot(sessionize(received, gap_seconds), root, "sessions")
+        received = spark.read.schema(SCHEMAS["purchase_orders"] + ", batch int").parquet(f"{root}/received")
+        touched = received.where(F.col("batch") == batch_id).select(F.col("customer_id").alias("_customer")).distinct()
+        orders_of = received.join(touched, F.col("customer_id").eqNullSafe(F.col("_customer")), "left_semi")
+        sessions = sessionize(orders_of.select("id", "customer_id", "created_at").dropDuplicates(["id"]), gap_seconds)
+        commit_folder(spark, sessions, f"{root}/sessions/batch={batch_id}")
 
     stream = orders.where(F.col("created_at").isNotNull()).dropDuplicates(["id"])
     run_until_caught_up(stream.writeStream.foreachBatch(rebuild), f"{root}/_checkpoint")
-    if not path_exists(spark, f"{root}/received"):
+    if not path_exists(spark, f"{root}/sessions"):
         return spark.createDataFrame([], "customer_id bigint, session_start timestamp_ntz, "
                                          "session_end timestamp_ntz, n_orders bigint")
-    return read_snapshot(spark, root, "sessions")
+    built = spark.read.parquet(f"{root}/sessions")
+    last = built.groupBy(F.col("customer_id").alias("_customer")).agg(F.max("batch").alias("_last"))
+    return (built.join(last, F.col("customer_id").eqNullSafe(F.col("_customer")) & (F.col("batch") == F.col("_last")))
+            .select("customer_id", "session_start", "session_end", "n_orders"))

@@ -9,10 +9,11 @@ whose folder exists was applied before and is skipped, so restarts and
 resent batches append nothing twice.
 
 ``order_line_quarantine_stream``: order lines stream in (a redelivered id is
-dropped by streaming de-duplication); new lines are committed per
-micro-batch, then clean lines and the quarantine are republished from all
-lines received so far, because the repeated-pair rule depends on the lowest
-passing id of each pair, which a late-arriving line can change.
+dropped by streaming de-duplication). The repeated-pair rule depends on the
+lowest passing id of an order and product, which a late line can change, so
+each micro-batch judges its own lines and earlier ones of the same pairs; a
+line's last judgement counts. Clean lines and the quarantine are published
+together when the stream has caught up.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.loading import classify_customers, classify_lines, classify_orders, classify_products
 from orderlens.operators.maintenance import GENERATED_IDS, INBOX_COLUMNS, LINE_COLUMNS, judge_inbox, with_new_ids
-from orderlens.plans.storage import commit_folder, path_exists, read_snapshot, write_snapshot
+from orderlens.plans.storage import commit_folder, path_exists, read_snapshot, write_snapshots
 from orderlens.sources.tables import SCHEMAS, Tables
 from orderlens.streaming.common import run_until_caught_up
 
@@ -73,7 +74,9 @@ def inbox_append_stream(spark: SparkSession, t: Tables, inbox: DataFrame, out_ro
 
 
 def order_line_quarantine_stream(spark: SparkSession, t: Tables, lines: DataFrame, out_root: str) -> DataFrame:
-    """Validate streamed order lines; returns the quarantine ``(table_name, id, reason)``."""
+    """Validate streamed order lines; returns the quarantine ``(table_name, id, reason)``.
+
+    Lines are judged against customers, orders and products as they stand when the lines arrive."""
     root = out_root.rstrip("/")
     # The static parents are classified once per run, not once per micro-batch.
     customers = classify_customers(t.customers)
@@ -83,10 +86,18 @@ def order_line_quarantine_stream(spark: SparkSession, t: Tables, lines: DataFram
     def validate(batch: DataFrame, batch_id: int) -> None:
         commit_folder(spark, batch.select(*LINE_COLUMNS), f"{root}/received/batch={batch_id}")
         received = spark.read.schema(SCHEMAS["order_items"] + ", batch int").parquet(f"{root}/received")
-        judged = classify_lines(received.select(*LINE_COLUMNS), orders, products).checkpoint(eager=True)
-        write_snapshot(judged.where(F.size("reasons") == 0).select(*LINE_COLUMNS), root, "clean_lines", "order_id")
-        write_snapshot(judged.select(F.lit("order_items").alias("table_name"), "id",
-                                     F.explode("reasons").alias("reason")), root, "quarantine")
+        new = received.where(F.col("batch") == batch_id).select(*LINE_COLUMNS)
+        pairs = new.select("order_id", "product_id").distinct()
+        earlier = received.where(F.col("batch") < batch_id).join(pairs, ["order_id", "product_id"], "left_semi")
+        judged = classify_lines(new.unionByName(earlier.select(*LINE_COLUMNS)), orders, products)
+        commit_folder(spark, judged, f"{root}/judged/batch={batch_id}")
 
     run_until_caught_up(lines.dropDuplicates(["id"]).writeStream.foreachBatch(validate), f"{root}/_checkpoint")
+    if not path_exists(spark, f"{root}/judged"):
+        return spark.createDataFrame([], "table_name string, id bigint, reason string")
+    judged = spark.read.parquet(f"{root}/judged")
+    last = judged.join(judged.groupBy("id").agg(F.max("batch").alias("batch")), ["id", "batch"])
+    write_snapshots({"clean_lines": last.where(F.size("reasons") == 0).select(*LINE_COLUMNS),
+                     "quarantine": last.select(F.lit("order_items").alias("table_name"), "id", F.explode("reasons").alias("reason"))},
+                    root, {"clean_lines": "order_id"})
     return read_snapshot(spark, root, "quarantine")

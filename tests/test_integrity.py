@@ -105,6 +105,16 @@ def test_quarantine_cascades_and_keeps_lowest_id(spark):
     ])
 
 
+def test_quarantine_is_written_with_the_rejected_rows(spark, tmp_path):
+    from orderlens.plans.storage import read_snapshot
+
+    t = tables(spark, items=[*ITEMS, (10, 1, 2, 0)])
+    listed = loading.write_quarantine(t, str(tmp_path))
+    assert violations(listed) == violations(loading.quarantine_bad_rows(t))
+    stored = read_snapshot(spark, str(tmp_path), "quarantine").where("id = 10 AND reason = 'quantity_below_1'").first()
+    assert '"quantity":0' in stored.row_json
+
+
 def test_load_publishes_clean_tables_and_counts(spark, tmp_path):
     from orderlens.plans.storage import read_snapshot
 

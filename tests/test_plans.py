@@ -44,6 +44,22 @@ def test_city_report_shuffles_lines_once(t):
     assert len(lines_exchanges) == 1
 
 
+@pytest.mark.parametrize(("build", "by_order"), [
+    (reports.city_distribution, 1),
+    (reports.invoice_batch, 2),  # lines, and orders with their customer
+])
+def test_large_products_cost_one_more_shuffle_of_the_lines(spark, t, build, by_order):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        text = plan_text(build(t))
+    finally:
+        spark.conf.set(key, before)
+    assert text.count("Exchange hashpartitioning(product_id") == 2  # lines and products
+    assert text.count("Exchange hashpartitioning(order_id") == by_order
+
+
 @pytest.mark.parametrize("build", [
     lambda t: reports.city_distribution(t),
     lambda t: reports.invoice_batch(t, None, "kitchen"),

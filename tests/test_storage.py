@@ -3,10 +3,12 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlens.operators import exports, seeding
-from orderlens.plans.storage import read_snapshot
+from orderlens.plans import storage
+from orderlens.plans.storage import read_snapshot, write_snapshots
 from orderlens.sources import catalog
 from orderlens.sources.tables import SCHEMAS
 from orderlens.streaming import activity
@@ -35,6 +37,21 @@ def test_clustered_write_gives_disjoint_sorted_files(spark, sf001, tmp_path):
         assert ids == sorted(ids)
 
 
+@pytest.mark.parametrize("step", ["_write_text_file", "_rename"])
+def test_tables_change_together_or_not_at_all(spark, tmp_path, monkeypatch, step):
+    def stop(*_):
+        raise OSError("stopped")
+
+    root, read = str(tmp_path), lambda name: read_snapshot(spark, str(tmp_path), name).count()
+    write_snapshots({"a": spark.range(1), "b": spark.range(2)}, root)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(storage, step, stop)
+        write_snapshots({"a": spark.range(3), "b": spark.range(4)}, root)
+    assert (read("a"), read("b")) == (1, 2)
+    write_snapshots({"b": spark.range(5)}, root)
+    assert (read("a"), read("b")) == (1, 5)
+
+
 def test_seed_dataset_writes_and_declares_the_tables(spark, tmp_path):
     root = str(tmp_path / "seed")
     counts = {r.table_name: r.n_rows for r in
