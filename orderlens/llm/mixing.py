@@ -111,7 +111,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
         F.col("_row").alias("row"), "source", "start", (last + 1).alias("end"),
         F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor(last / block_words))).alias("block"))
     slots = draw_slots(totals, block_words, shard_slots, seed).withColumnsRenamed({"source": "_source", "block": "_block"})
-    read = parts.join(slots, same(F.col("source"), F.col("_source")) & (F.col("block") == F.col("_block")))
+    # Slots grow with the corpus, though Spark takes them for as few as the sources they come from.
+    read = parts.join(slots.hint("merge"), same(F.col("source"), F.col("_source")) & (F.col("block") == F.col("_block")))
     begin = F.greatest("start", "block_start")
     end = F.least(F.col("end"), F.col("block_start") + F.col("words"))
     pieces = read.where(begin < end).select("row", "pass", "shard", "position", (begin - F.col("start")).alias("from_word"),
