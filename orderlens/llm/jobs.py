@@ -27,9 +27,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of at most 1,024 tokens; the folder with the
-    vocabulary is named by TOKENIZER_DIR."""
-    return packing.pack(documents(spark, folder), os.environ["TOKENIZER_DIR"])
+    """All documents packed into sequences of at most 1,024 tokens, with checksums of the tokens;
+    the folder with the vocabulary is named by TOKENIZER_DIR."""
+    return packing.with_checksums(packing.pack(documents(spark, folder), os.environ["TOKENIZER_DIR"]))
 
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ END_OF_DOCUMENT = 0
 # Tokens whose cuts are planned together; bounds a task's memory.
 PLANNED_TOKENS = 2_000_000
 
-SCHEMA = ("id {id}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
+SCHEMA = "id {id}, start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long"
 
 _encoders: dict[str, tuple[Encoder, np.ndarray]] = {}
 
@@ -119,8 +119,9 @@ def allowed_stops(ids: np.ndarray, ends: np.ndarray, bounds: np.ndarray, limit:
 
 
 def pieces_of(doc_ids: list, streams: list[np.ndarray], ends: np.ndarray, limit: int, sentence_cost: int,
-              word_cost: int, first_sequence: int) -> tuple[list[tuple], int]:
-    """The pieces of one planned run of documents, and the next free sequence number."""
+              word_cost: int, first_sequence: int) -> tuple[list[tuple], pa.ListArray, int]:
+    """The pieces of one planned run of documents, their token ids, and the next free sequence
+    number."""
     ids = np.concatenate(streams)
     bounds = np.cumsum([len(s) for s in streams])
     cuts = plan_cuts(*allowed_stops(ids, ends, bounds, limit, sentence_cost, word_cost), limit)
@@ -129,12 +130,12 @@ def pieces_of(doc_ids: list, streams: list[np.ndarray], ends: np.ndarray, limit:
         start = at
         while at < cut:
             stop, opened = min(cut, int(bounds[doc])), int(bounds[doc]) - len(streams[doc])
-            out.append((doc_ids[doc], at - opened, stop - at, zlib.crc32(ids[at:stop].tobytes()), len(streams[doc]),
-                        sequence, at - start))
+            out.append((doc_ids[doc], at - opened, stop - at, len(streams[doc]), sequence, at - start))
             at = stop
             doc += at == bounds[doc]
         sequence += 1
-    return out, sequence
+    edges = np.cumsum([0, *[length for _, _, length, *_ in out]]).astype(np.int32)
+    return out, pa.ListArray.from_arrays(edges, ids.astype(np.int32)), sequence
 
 
 def pack(docs: DataFrame, tokenizer_dir: str, limit: int = 1024, sentence_cost: int = 8, word_cost: int = 32,
@@ -147,9 +148,9 @@ def pack(docs: DataFrame, tokenizer_dir: str, limit: int = 1024, sentence_cost:
     after a sentence, ``word_cost`` elsewhere. A long document is spread over as many sequences
     as it needs. ``tokenizer_dir`` must be readable by the executors.
 
-    One row per piece: the id, ``start`` and ``length`` in the document's tokens, ``ids_crc32``
-    of those tokens as little-endian 32-bit numbers, ``doc_tokens``, ``sequence_id`` and
-    ``offset`` in the sequence. A null text counts as empty and gives one end token; repeated
+    One row per piece: the id, ``start`` and ``length`` in the document's tokens, ``ids``, those
+    tokens, ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence. The ``ids`` of a
+    sequence's pieces, joined by ``offset``, are the sequence. A null text counts as empty and gives one end token; repeated
     rows are packed each; an empty table gives no rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, ends = encoder(tokenizer_dir)
@@ -158,12 +159,13 @@ def pack(docs: DataFrame, tokenizer_dir: str, limit: int = 1024, sentence_cost:
 
         def flush():
             nonlocal sequence, doc_ids, streams, held
-            rows, sequence = pieces_of(doc_ids, streams, ends, limit, sentence_cost, word_cost, sequence)
+            rows, ids, sequence = pieces_of(doc_ids, streams, ends, limit, sentence_cost, word_cost, sequence)
             doc_ids, streams, held = [], [], 0
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types, strict=True)], names)
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows), types, strict=True)]
+            return pa.RecordBatch.from_arrays([*columns[:3], ids, *columns[3:]], names)
 
         for batch in batches:
-            types = [batch.schema.field(0).type, *[pa.int64()] * 6]
+            types = [batch.schema.field(0).type, *[pa.int64()] * 5]
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids = encoding.encode(text.as_py() or "")
                 doc_ids.append(doc_id)
@@ -175,7 +177,24 @@ def pack(docs: DataFrame, tokenizer_dir: str, limit: int = 1024, sentence_cost:
             yield flush()
 
     ship_package(docs.sparkSession)
-    names = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    names = ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
     chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     return (chosen.mapInArrow(run, SCHEMA.format(id=chosen.schema["id"].dataType.simpleString()))
             .withColumnRenamed("id", id_col))
+
+
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with ``ids_crc32`` in place of ``ids``: the CRC-32 of the tokens as little-endian
+    32-bit numbers."""
+    at = pieces.columns.index("ids")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(at)
+            edges, tokens = ids.offsets.to_numpy(), ids.values.to_numpy().astype("<u4")
+            sums = [zlib.crc32(tokens[a:b].tobytes()) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+            yield batch.set_column(at, "ids_crc32", pa.array(sums, pa.int64()))
+
+    ship_package(pieces.sparkSession)
+    kinds = ["`ids_crc32` long" if name == "ids" else f"`{name}` {kind}" for name, kind in pieces.dtypes]
+    return pieces.mapInArrow(run, ", ".join(kinds))
