@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import exact, mixing, packing, quality, repeats, secrets, sharding, similar
+from orderlens.llm.tables import numbered, saved
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,10 +21,12 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document a mix takes that weighs sources 5, 2, 1 in turn and holds
+    """How many words of each document are in a mix that weighs sources 5, 2, 1 in turn and holds
     one and a half times the corpus."""
-    mixed, pieces = mixing.mix_sources(documents(spark, folder))
-    return mixing.words_taken(mixed, pieces).select("doc_id", "size", "source_size", "target", "taken")
+    rows = numbered(documents(spark, folder)).select("row_id", "doc.doc_id", "doc.text", "doc.source")
+    mixed, pieces = mixing.mix_sources(rows, row_col="row_id")
+    texts = saved(mixing.mixed_texts(rows.select("row_id", "text"), pieces), "mix")
+    return mixing.words_taken(mixed, texts).select("doc_id", "size", "source_size", "target", "taken")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

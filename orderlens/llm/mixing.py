@@ -13,6 +13,8 @@ from orderlens.llm.tables import SPACE, WORD, same, saved, with_running_total
 ROUNDS = 16
 # Slots written from one row, so that no array holds a whole source.
 SLOTS_PER_ROW = 10_000
+# A word with the white space before it; the last one also has what follows it.
+SPACED_WORD = r"[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++(?:[\x20\x09-\x0D]++\z)?"
 
 
 def word_count(text: Column) -> Column:
@@ -92,16 +94,18 @@ def draw_slots(targets: DataFrame, block_words: int, shard_slots: int, seed: int
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
                 block_words: int = 256, shard_slots: int = 65_536, seed: int = 7, id_col: str = "doc_id",
-                text_col: str = "text", source_col: str = "source") -> tuple[DataFrame, DataFrame]:
+                text_col: str = "text", source_col: str = "source",
+                row_col: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Mix the sources of ``docs`` by weight; returns ``(documents, pieces)``.
 
     ``documents`` has one row per input row: ``row``, the id, ``source``, ``size`` in words,
-    ``source_size`` and ``target``. ``pieces`` lists what the mix reads, in its order
-    ``(shard, position)``: words ``from_word`` to ``to_word`` (exclusive) of a ``row`` in one
+    ``source_size`` and ``target``. ``row`` is ``row_col`` if that is given, a column without
+    repeats or nulls. ``pieces`` lists what the mix reads, in its order ``(shard, position,
+    offset)``: words ``from_word`` to ``to_word`` (exclusive) of a ``row`` in one
     ``pass`` over its source. Equal seeds give equal mixes as long as the input has the same rows
     in the same files. Null and empty texts have no words and no pieces; a null source is a
     source of its own; repeated rows count each. An empty table gives no rows."""
-    sized = saved(docs.select(F.monotonically_increasing_id().alias("_row"), F.col(id_col).alias("_id"),
+    sized = saved(docs.select((F.col(row_col) if row_col else F.monotonically_increasing_id()).alias("_row"), F.col(id_col).alias("_id"),
                               F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")), "sized")
     totals = saved(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")),
                                   weights, share, most), "targets")
@@ -115,8 +119,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     read = parts.join(slots.hint("merge"), same(F.col("source"), F.col("_source")) & (F.col("block") == F.col("_block")))
     begin = F.greatest("start", "block_start")
     end = F.least(F.col("end"), F.col("block_start") + F.col("words"))
-    pieces = read.where(begin < end).select("row", "pass", "shard", "position", (begin - F.col("start")).alias("from_word"),
-                                            (end - F.col("start")).alias("to_word"))
+    pieces = read.where(begin < end).select("row", "pass", "shard", "position", (begin - F.col("block_start")).alias("offset"),
+                                            (begin - F.col("start")).alias("from_word"), (end - F.col("start")).alias("to_word"))
     totals = totals.withColumnRenamed("source", "_source")
     documents = (sized.join(F.broadcast(totals) if totals.count() <= 100_000 else totals,
                             same(F.col("source"), F.col("_source")))
@@ -124,7 +128,26 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     return documents, pieces
 
 
-def words_taken(documents: DataFrame, pieces: DataFrame) -> DataFrame:
-    """``documents`` with ``taken``: the words of each row that the mix reads, repeats counted."""
-    taken = pieces.groupBy("row").agg(F.sum(F.col("to_word") - F.col("from_word")).alias("taken"))
+def mixed_texts(texts: DataFrame, pieces: DataFrame, row_col: str = "row_id", text_col: str = "text") -> DataFrame:
+    """The mix itself: a row for each of ``pieces``, sorted by ``shard``, ``position`` and
+    ``offset``, with its words as ``text_col`` and the other columns of ``texts``.
+
+    ``row_col`` of ``texts`` is the ``row`` of the pieces. Words keep the white space around
+    them, so the pieces of one pass over a text add up to the text."""
+    place = ("shard", "position", "offset")
+    read = pieces.groupBy("row").agg(F.collect_list(F.struct(*place, "from_word", "to_word")).alias("_read"))
+    # The array of one element binds the words to a name, so that a text is split once for all its pieces.
+    cut = F.flatten(F.transform(F.array(F.regexp_extract_all(F.col(text_col), F.lit(SPACED_WORD), F.lit(0))), lambda words: F.transform(
+        "_read", lambda r: F.struct(*[r[name].alias(name) for name in place], F.array_join(F.slice(
+            words, (r["from_word"] + 1).cast("int"), (r["to_word"] - r["from_word"]).cast("int")), "").alias("text")))))
+    others = [name for name in texts.columns if name != text_col]
+    blocks = texts.join(read, F.col(row_col) == F.col("row")).select(*others, F.explode(cut).alias("_piece"))
+    return (blocks.select(*others, *[F.col("_piece")[name].alias(name) for name in place], F.col("_piece.text").alias(text_col))
+            .orderBy(*place))
+
+
+def words_taken(documents: DataFrame, texts: DataFrame, row_col: str = "row_id", text_col: str = "text") -> DataFrame:
+    """``documents`` with ``taken``: the words of each row in the ``texts`` of the mix, repeats
+    counted."""
+    taken = texts.groupBy(F.col(row_col).alias("row")).agg(F.sum(word_count(F.col(text_col))).alias("taken"))
     return documents.join(taken, "row", "left").withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long"))

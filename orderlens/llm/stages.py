@@ -6,11 +6,11 @@ or rewrites them, so ids may be null or repeated and columns may have any name.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm import exact, mixing, packing, quality, similar
-from orderlens.llm.tables import SPACE, numbered, without_rows
+from orderlens.llm.tables import in_stored_order, numbered, without_rows
 
 
 def _fields(rows: DataFrame, *names: str) -> DataFrame:
@@ -42,31 +42,19 @@ def dissimilar_documents(docs: DataFrame) -> DataFrame:
     return _documents(without_rows(rows, groups.where("row_id != component_id")))
 
 
-def cut_words(text: Column, ranges: Column) -> Column:
-    """The words of ``text`` in ``ranges``, an ascending array of ``from_word`` and ``to_word``,
-    with the white space before each."""
-    words = F.regexp_extract_all(text, F.lit(f"{SPACE}*[^\\x20\\x09-\\x0D]+"), F.lit(0))
-    return F.ltrim(F.array_join(F.flatten(F.transform(ranges, lambda r: F.slice(
-        words, (r["from_word"] + 1).cast("int"), (r["to_word"] - r["from_word"]).cast("int")))), ""))
-
-
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents as the source mix reads them: a row for each pass over a document, with the
-    whole text or, where the mix takes only some of its blocks, with their words. ``n_chars``
-    follows the text."""
+    """The source mix, in its order: a row for each stretch of a document that the mix reads at
+    once, with that text and the document's other columns. ``n_chars`` follows the text."""
     rows = numbered(docs)
-    measured, pieces = mixing.mix_sources(_fields(rows, "text", "source"), id_col="row_id")
-    taken = (pieces.groupBy("row", "pass").agg(F.array_sort(F.collect_list(F.struct("from_word", "to_word"))).alias("_ranges"),
-                                               F.sum(F.col("to_word") - F.col("from_word")).alias("_taken"))
-             .join(measured.select("row", "row_id", "size"), "row")
-             .select("row_id", F.when(F.col("_taken") < F.col("size"), F.col("_ranges")).alias("_ranges")))
-    mixed = rows.join(taken, "row_id").select(
-        "doc", F.when(F.col("_ranges").isNull(), F.col("doc.text")).otherwise(cut_words(F.col("doc.text"), F.col("_ranges"))).alias("_text"))
-    changed = {"text": F.col("_text"), "n_chars": F.length("_text")}
-    return mixed.select(*[changed.get(f.name, F.col("doc")[f.name]).cast(f.dataType).alias(f.name)
-                          for f in rows.schema["doc"].dataType.fields])
+    _, pieces = mixing.mix_sources(_fields(rows, "text", "source"), id_col="row_id", row_col="row_id")
+    kinds = {f.name: f.dataType for f in rows.schema["doc"].dataType.fields}
+    others = [name for name in kinds if name not in ("text", "n_chars")]
+    texts = rows.select("row_id", F.col("doc.text").alias("_text"), *[F.col("doc")[name].alias(f"_{i}") for i, name in enumerate(others)])
+    changed = {"text": F.col("_text"), "n_chars": F.length("_text")} | {name: F.col(f"_{i}") for i, name in enumerate(others)}
+    return mixing.mixed_texts(texts, pieces, text_col="_text").select(
+        *[changed[name].cast(kind).alias(name) for name, kind in kinds.items()])
 
 
 def packed_documents(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
-    """All documents in token sequences."""
-    return packing.pack(docs, tokenizer_dir)
+    """All documents in token sequences, in the order in which they are stored."""
+    return packing.pack(in_stored_order(docs), tokenizer_dir)

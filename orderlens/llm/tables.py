@@ -42,6 +42,17 @@ def numbered(docs: DataFrame) -> DataFrame:
         return saved(docs.select(F.monotonically_increasing_id().cast("string").alias("row_id"), whole), "numbered")
 
 
+def in_stored_order(docs: DataFrame) -> DataFrame:
+    """``docs`` sorted by the number of their file and the place in it. Spark reads the largest
+    files first, so a table that was written in order is not read in order. Rows that do not come
+    straight from files stay as they are."""
+    path = F.col("_metadata.file_path")
+    try:
+        return docs.orderBy(F.length(path), path, "_metadata.row_index")
+    except AnalysisException:
+        return docs
+
+
 def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     """``rows`` less those whose ``row_id`` is in ``dropped``. Few ids are broadcast behind a
     count; more go through a shuffle join."""
