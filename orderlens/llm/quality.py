@@ -102,11 +102,12 @@ def _estimate(rows: DataFrame) -> DataFrame:
     return out.withColumn("spread", sum((F.log(f"l_{i}{i}") for i in range(len(names))), F.lit(0.0)))
 
 
-def robust_estimates(rows: DataFrame, core: float = 0.75, tolerance: float = 0.01) -> DataFrame:
+def robust_estimates(rows: DataFrame, core: float = 0.5, tolerance: float = 0.01) -> DataFrame:
     """Minimum-covariance-determinant estimates of each ``group`` of ``rows``.
 
     Starting from all rows near the median, each step fits mean and scatter to the ``core``
-    share of a group that lies nearest to the last estimate. A step can only lower the
+    share of a group that lies nearest to the last estimate; up to the rest of a group may be
+    unlike it without moving the result. A step can only lower the
     determinant; when the log-determinant of no group falls by ``tolerance``, that is the
     result. Each step is two aggregations with bounded buffers, so a group of any size works."""
     names = list(VECTOR)
