@@ -19,17 +19,21 @@ KINDS = ("assign", "access", "hex", "entropy")
 WINDOW = 20
 CLASSES = (
     (r"^[0-9]+$", None),                # numbers are never secrets by themselves
-    (r"^[A-Za-z/_=-]+$", None),         # nor are words and paths
+    (r"^[A-Za-z/_=-]*[A-Z][a-z][A-Z][A-Za-z/_=-]*$", 3.7),  # letters whose case changes as in no name
+    (r"^[A-Za-z/_=-]+$", 4.1),          # words, names and paths come close to random letters
     (r"^[0-9A-Fa-f]+$", 2.9),
     (r"^[0-9a-z_-]+$|^[0-9A-Z_-]+$", 3.5),
     (r"", 3.7),
 )
-# Strings that look random and are public: identifiers, integrity hashes, placeholders.
+# Whole strings that look random and are public: identifiers and integrity hashes.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"^sha(1|256|384|512)[-=]",
-    r"(?i)example|placeholder|changeme|x{6}|0123456789|1234567890|abcdefgh",
 )
+# What marks a random stretch as a placeholder, unless it is a word of its own beside the stretch,
+# like a folder in a path.
+PLACEHOLDER = r"(?i)example|placeholder|changeme|x{6}|0123456789|1234567890|abcdefgh"
+OWN_WORD = r"(?<![A-Za-z0-9])[a-z]*(?i:example|placeholder|changeme)[a-z]*(?![A-Za-z0-9])"
 
 
 def spans(text: Column, pattern: str, group: int = 0, least: int = 0) -> Column:
@@ -102,7 +106,8 @@ def find_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED, id_col: str
     Known patterns: values assigned to names like ``password`` or ``api_key`` (12 characters or
     more), cloud access keys, and long runs of hex digits. Besides, every other string of 20 or
     more key characters is searched by a sliding window for stretches whose Shannon entropy is
-    too high for its class of characters, unless it matches a pattern of ``allowed``.
+    too high for its class of characters, unless the string matches a pattern of ``allowed`` or
+    the stretch holds a ``PLACEHOLDER``.
 
     Columns: the id, ``n_assign``, ``n_access``, ``n_hex``, ``known`` and ``found``: the spans of
     the known patterns and of all secrets, as arrays of ``start``, ``kind`` (position in
@@ -112,7 +117,7 @@ def find_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED, id_col: str
     rows = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
     rows = rows.select("_id", spans(text, ASSIGN, 2, 12).alias("_assign"), spans(text, ACCESS).alias("_access"),
                        spans(text, HEX).alias("_hex"),
-                       F.when(text.rlike("[0-9]"), spans(text, CANDIDATE)).alias("_long"))
+                       spans(text, CANDIDATE).alias("_long"))
     rows = rows.withColumn("known", F.concat(*[_as_kind(F.col(c), k) for k, c in enumerate(("_assign", "_access", "_hex"))]))
     unknown = F.filter("_long", lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
                        & ~reduce(lambda a, b: a | b, [s["said"].rlike(p) for p in allowed], F.lit(False)))
@@ -124,10 +129,10 @@ def find_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED, id_col: str
             least = F.when(s["said"].rlike(pattern), F.lit(bits).cast("double")).otherwise(least)
         part = F.when(least.isNotNull(), random_part(s["said"], least))
         return F.struct((s["start"] + part["first"] - WINDOW).alias("start"), (s["start"] + part["last"]).alias("end"),
-                        s["said"].alias("said"))
+                        F.substr(s["said"], part["first"] - WINDOW + 1, part["last"] - part["first"] + WINDOW).alias("said"))
 
     rows = rows.withColumn("_random", F.when(F.size("_long") > 0, F.transform("_long", judged)))
-    random = F.filter("_random", lambda s: s["start"].isNotNull())
+    random = F.filter("_random", lambda s: s["start"].isNotNull() & ~F.regexp_replace(s["said"], OWN_WORD, "").rlike(PLACEHOLDER))
     return rows.select(F.col("_id").alias(id_col), *[F.greatest(F.size(F.coalesce(f"_{k}", F.array())), F.lit(0)).cast("long")
                                                      .alias(f"n_{k}") for k in KINDS[:3]],
                        "known", F.concat("known", _as_kind(random, 3)).alias("found"))
