@@ -3,14 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.tables import saved
 
-# Names and short notices of public licences, as headers and licence files state them.
+GNU_HEADER = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published "
+              "by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+GNU = (("GPL-2.0", "General Public License", "2", "June 1991"), ("GPL-3.0", "General Public License", "3", "29 June 2007"),
+       ("LGPL-2.1", "Lesser General Public License", "2.1", "February 1999"),
+       ("LGPL-3.0", "Lesser General Public License", "3", "29 June 2007"),
+       ("AGPL-3.0", "Affero General Public License", "3", "19 November 2007"))
+# Names, headings, notices and whole texts of public licences, as headers and licence files state them.
 TEMPLATES = (
+    *[(path.stem, path.read_text()) for path in sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))],
+    *[(licence, GNU_HEADER.format(work, name, version)) for licence, name, version, _ in GNU for work in ("program", "library")],
+    *[(licence, f"GNU {name} Version {version}, {date}") for licence, name, version, date in GNU],
+    ("MIT", "MIT License"),
+    ("MIT", "The MIT License (MIT)"),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
+                   "compliance with the License. You may obtain a copy of the License at"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("MIT", "Released under the MIT License"),
@@ -30,6 +46,23 @@ TEMPLATES = (
 NOTICE = r"(?i)licen[cs]e|copyright|public domain|permission is|redistribution"
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([-._][^/]*)?$"
 
+# White space and comment marks before a line.
+MARGIN = r"(?m)^[\x20\t\r/*#;%!<>|-]+"
+# Longer blocks than this are several times as long as any header and so unlike all of them.
+BLOCK_WORDS = 600
+
+
+def notices_of(path: Column, text: Column) -> Column:
+    """What a file may state its licence in: lines, paragraphs and the first block that mention
+    one, and the whole text if the file is named like a licence. Null if nothing mentions one."""
+    plain = F.regexp_replace(text, MARGIN, "")
+    head = F.regexp_replace(F.get(F.split(F.ltrim(text), r"\n[\x20\t\r]*\n", 2), F.lit(0)), MARGIN, "")
+    blocks = F.filter(F.array_append(F.split(plain, r"\n{2,}"), head),
+                      lambda block: block.rlike(NOTICE) & (F.size(F.split(block, r"\s+")) <= BLOCK_WORDS))
+    whole = F.when(path.rlike(LICENCE_FILE), F.array(plain)).otherwise(F.array().cast("array<string>"))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOTICE))
+    return F.when(text.rlike(NOTICE), F.array_distinct(F.concat(lines, blocks, whole)))
+
 
 def terms(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}.]+|\.(?=\W|$)"), "")
@@ -38,14 +71,15 @@ def terms(text: Column) -> Column:
 def nearest_templates(notices: DataFrame, templates: DataFrame, least: float) -> DataFrame:
     """The template most similar to each ``notice``: columns ``notice``, ``licence``, ``score``.
 
-    Notices and templates are sparse vectors of term counts weighed by how rare a term is among
-    all distinct notices; the score is their cosine. Notices under ``least`` are left out."""
+    ``notices`` has a key in ``notice`` and the words in ``said``. Notices and templates are sparse
+    vectors of term counts weighed by how rare a term is among all distinct notices; the score is
+    their cosine. Notices under ``least`` are left out."""
     total = notices.count()
-    counted = notices.select("notice", F.explode(terms(F.col("notice"))).alias("term")).groupBy("notice", "term").count()
+    counted = notices.select("notice", F.explode(terms(F.col("said"))).alias("term")).groupBy("notice", "term").count()
     rarity = counted.groupBy("term").agg((F.log((total + 1) / (F.count("*") + 1)) + 1).alias("idf"))
     weighed = counted.join(rarity, "term").select("notice", "term", (F.col("count") * F.col("idf")).alias("weight"))
     length = weighed.groupBy("notice").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    known = (templates.select("licence", "template", F.explode(terms(F.col("template"))).alias("term"))
+    known = (templates.select("licence", F.md5("template").alias("template"), F.explode(terms(F.col("template"))).alias("term"))
              .groupBy("licence", "template", "term").count().join(rarity, "term", "left")
              .select("licence", "template", "term", (F.col("count") * F.coalesce("idf", F.log(F.lit(total + 1.0)) + 1)).alias("own")))
     whole = Window.partitionBy("template")
@@ -61,8 +95,8 @@ def file_licences(files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPL
                   path_col: str = "path", text_col: str = "text") -> DataFrame:
     """The licence of every file.
 
-    Every line that mentions a licence or copyright is compared with ``templates``; the best
-    match of a file is its own licence. The licence that a file named like LICENSE or COPYING
+    Every line, paragraph and first block that mentions a licence or copyright, and every whole
+    licence file, is compared with ``templates``; the best match of a file is its own licence. The licence that a file named like LICENSE or COPYING
     states holds for its directory: a file without one of its own takes that of the nearest
     directory above it. Directories, not files, are joined with their ancestors.
 
@@ -74,13 +108,12 @@ def file_licences(files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPL
     spark: SparkSession = files.sparkSession
     parts = F.split("path", "/")
     rows = files.select(F.monotonically_increasing_id().alias("row"), F.col(path_col).alias("path"),
-                        F.when(F.col(text_col).rlike(NOTICE), F.filter(F.split(text_col, "\n"), lambda line: line.rlike(NOTICE)))
-                        .alias("notices"))
+                        notices_of(F.coalesce(path_col, F.lit("")), F.col(text_col)).alias("notices"))
     rows = saved(rows.withColumn("folder", F.array_join(F.slice(parts, 1, F.size(parts) - 1), "/")), "notices")
-    notices = rows.select("row", F.explode("notices").alias("notice"))
+    notices = rows.select("row", F.explode("notices").alias("said")).withColumn("notice", F.md5("said"))
     table = spark.createDataFrame(list(templates), "licence string, template string")
-    matched = nearest_templates(saved(notices.select("notice").distinct(), "distinct_notices"), table, least)
-    own = notices.join(matched, "notice").groupBy("row").agg(F.max(F.struct("score", "licence")).alias("own"))
+    matched = nearest_templates(saved(notices.select("notice", "said").distinct(), "distinct_notices"), table, least)
+    own = notices.select("row", "notice").join(matched, "notice").groupBy("row").agg(F.max(F.struct("score", "licence")).alias("own"))
     own = saved(rows.drop("notices").join(own, "row", "left"), "own_licences")
 
     stated = (own.where(F.col("path").rlike(LICENCE_FILE) & F.col("own").isNotNull())
