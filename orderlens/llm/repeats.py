@@ -40,11 +40,10 @@ def repeated_passages(docs: DataFrame, passage: int = 50, window: int = 24, id_c
                       text_col: str = "text") -> DataFrame:
     """Every stretch of a text of which each run of ``passage`` words is also in another text.
 
-    Only the suffixes that start at minimiser positions are kept, about two in ``window`` + 1.
-    They are brought into order by their first words; those that equal a neighbour from another
-    text are extended to the left and right, and stay where a whole run of ``passage`` words
-    matches. A run of that length always contains a kept suffix, so none is missed. Each step
-    groups by a hash of content with partial counts, so a passage in very many texts is no
+    First the words at minimiser positions, about two in ``window`` + 1, are hashed with those
+    that follow them and grouped by that hash. Around those that another text also has, all runs
+    of ``passage`` words are hashed and grouped in turn. A run of that length always contains a
+    minimiser position, so none is missed. Each step groups by a hash of content with partial counts, so a passage in very many texts is no
     burden on one task.
 
     One row per stretch: the id, ``start_word`` and ``end_word`` (exclusive, from 0) and
