@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import exact, mixing, packing, quality, repeats, secrets, sharding, similar
+from orderlens.llm import divergence, exact, mixing, packing, quality, repeats, search, secrets, sharding, similar
 from orderlens.llm.tables import numbered, saved
 
 
@@ -62,3 +62,13 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage of 50 words or more that a document shares with another."""
     return repeats.repeated_passages(documents(spark, folder))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, to find benchmark texts in the corpus."""
+    return search.ranked_search(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ, and the terms that set each of them apart."""
+    return divergence.source_divergence(documents(spark, folder))

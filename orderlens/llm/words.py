@@ -16,6 +16,10 @@ FACTORS = _random.integers(0, 1 << 63, 64, np.uint64) * np.uint64(2) + np.uint64
 BASE = 0x9E3779B97F4A7C15
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+# ASCII bytes that are neither letters nor digits, and those that are no letters.
+IS_SIGN, IS_NO_LETTER = np.ones((2, 256), bool)
+IS_SIGN[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
+IS_NO_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -40,8 +44,10 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(33))
 
 
-def word_hashes(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Hash the words of ``texts``, a non-null binary or string array.
+def word_hashes(texts: pa.Array, lower: bool = False,
+                between: np.ndarray = IS_SPACE) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Hash the words of ``texts``, a non-null binary or string array. ``between`` says of each
+    byte value whether it lies between words.
 
     Yields ``(first, bounds, hashes)`` for runs of texts from number ``first`` on: text
     ``first + i`` has the word hashes ``hashes[bounds[i]:bounds[i + 1]]``. A word's hash depends
@@ -58,7 +64,7 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, np.
         if lower:
             part = LOWER[part]
         inside = np.zeros(len(part) + 2, bool)
-        inside[1:-1] = ~IS_SPACE[part]
+        inside[1:-1] = ~between[part]
         edge = np.zeros(len(part) + 1, bool)
         edge[starts] = True
         begins = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
