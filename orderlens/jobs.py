@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import (analytics, baskets, exports, generate, graph, integrity, learning, loading,
+from orderlens.operators import (analytics, baskets, exports, generate, graph, intake, integrity, learning, loading,
                                  maintenance, product_insights, quality, reports, seeding, sketches)
 from orderlens.plans import sql_functions
 from orderlens.streaming import activity as streaming_activity
@@ -20,6 +20,7 @@ from orderlens.streaming import reports as streaming_reports
 from orderlens.streaming.common import read_stream
 from orderlens.sources import catalog
 from orderlens.session import scratch_path
+from orderlens.sources.stored import adopt_tables
 from orderlens.sources.tables import load_tables, read_table
 
 # Defaults used by the runnable jobs.
@@ -276,6 +277,25 @@ def append_inbox_lines(spark: SparkSession, base_dir: str) -> DataFrame:
                                           t.products, scratch_path(spark, "inbox-append"))
 
 
+def append_customers_and_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Add the waiting customers and products to a store that starts with the given tables."""
+    return intake.append_customers_and_products(read_table(spark, base_dir, "customer_inbox"), read_table(spark, base_dir, "product_inbox"),
+                                                adopt_tables(spark, base_dir, scratch_path(spark, "store")))
+
+
+def append_new_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Add the waiting whole orders, with the current time, to a store that starts with the given tables."""
+    return intake.append_new_orders(read_table(spark, base_dir, "order_inbox"),
+                                    adopt_tables(spark, base_dir, scratch_path(spark, "store")))
+
+
+def apply_daily_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply all waiting lines, orders and deletions as one change to a store that starts with the given tables."""
+    return intake.apply_daily_updates(read_table(spark, base_dir, "order_item_inbox"), read_table(spark, base_dir, "order_inbox"),
+                                      read_table(spark, base_dir, "deletion_requests"),
+                                      adopt_tables(spark, base_dir, scratch_path(spark, "store")))
+
+
 def merge_duplicate_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge customers with the same email; the new tables go below the shared location."""
     return maintenance.merge_duplicate_customers(_t(spark, base_dir), scratch_path(spark, "merged-customers"))

@@ -112,6 +112,13 @@ def judge_inbox(rows: DataFrame, items: DataFrame, orders: DataFrame, products:
     return judged.withColumn("reasons", reasons).select(*INBOX_COLUMNS, "reasons")
 
 
+def numbered_inbox(rows: DataFrame, items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """:func:`judge_inbox` with ``id``: the supplied line id, or a new one."""
+    start = max(GENERATED_IDS, _max_id((items, "id"), (rows, "line_id")))
+    judged = judge_inbox(rows, items, orders, products).withColumn("id", F.col("line_id")).checkpoint(eager=True)
+    return with_new_ids(judged, "id", start, INBOX_COLUMNS)
+
+
 def append_inbox_lines(inbox: DataFrame, items: DataFrame, orders: DataFrame, products: DataFrame,
                        out_root: str) -> DataFrame:
     """Append accepted inbox lines to the order lines table ``<out_root>/order_items``.
@@ -134,9 +141,7 @@ def append_inbox_lines(inbox: DataFrame, items: DataFrame, orders: DataFrame, pr
     rows = rows.checkpoint(eager=True)
     if not rows.isEmpty():
         lines, load = order_lines(spark, root), max(loads, default=0) + 1
-        start = max(GENERATED_IDS, _max_id((lines, "id"), (rows, "line_id")))
-        judged = judge_inbox(rows, lines, orders, products).withColumn("id", F.col("line_id")).checkpoint(eager=True)
-        commit_folder(spark, with_new_ids(judged, "id", start, INBOX_COLUMNS), f"{judged_root}/load={load}")
+        commit_folder(spark, numbered_inbox(rows, lines, orders, products), f"{judged_root}/load={load}")
         _publish_load(spark, root, load)
     return appended_lines(spark, root)
 
@@ -175,13 +180,18 @@ def merge_duplicate_customers(t: Tables, out_root: str) -> DataFrame:
 
 # --------------------------------------------------------------- defaults --
 
-def apply_created_at_default(orders: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Incoming orders with ``created_at`` filled by the load time when the
-    column is omitted. A present column is kept as given, NULLs included."""
+def load_stamp(load_time: dt.datetime | None = None) -> Column:
+    """``load_time`` as a column; by default the time at which the job starts, in UTC."""
+    at = load_time or dt.datetime.now(dt.UTC)
+    return F.lit(at.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def apply_created_at_default(orders: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+    """Incoming orders with ``created_at`` filled by ``as_of``, by default the time at which the
+    job starts, when the column is omitted. A present column is kept as given, NULLs included."""
     if "created_at" in orders.columns:
         return orders.select("id", "customer_id", F.col("created_at").cast("timestamp_ntz"))
-    stamp = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
-    return orders.select("id", "customer_id", stamp.alias("created_at"))
+    return orders.select("id", "customer_id", load_stamp(as_of).alias("created_at"))
 
 
 # -------------------------------------------------------------- deletions --
@@ -224,7 +234,7 @@ def delete_restrict_check(requests: DataFrame, t: Tables) -> DataFrame:
     return out.withColumn("allowed", F.col("found") & (F.col("blocking_rows") == 0))
 
 
-def deletion_outcomes(requests: DataFrame, t: Tables) -> tuple[DataFrame, DataFrame]:
+def deletion_outcomes(requests: DataFrame, t: Tables) -> DataFrame:
     """Outcomes of applying all deletion requests one at a time in
     ``(requested_at, request_id)`` order, computed set-wise.
 
@@ -233,7 +243,7 @@ def deletion_outcomes(requests: DataFrame, t: Tables) -> tuple[DataFrame, DataFr
     whose order is not deleted before ``s``; so its requests are refused
     until the last of its orders is deleted (forever if one never is), the
     first request after that deletes it and later ones find nothing. The same
-    holds for a customer and its orders. Returns ``(outcomes, deleted_orders)``.
+    holds for a customer and its orders.
     """
     at = F.struct("requested_at", "request_id")
     reqs = requests.select("request_id", "requested_at", "target", "order_id", "customer_id", "product_id",
@@ -270,24 +280,28 @@ def deletion_outcomes(requests: DataFrame, t: Tables) -> tuple[DataFrame, DataFr
     customer_out = parent_outcomes("customer", "customer_id", t.customers,
                                    orders.select("order_id", F.col("customer_id").alias("pid")))
     product_out = parent_outcomes("product", "product_id", t.products, lines)
-    outcomes = reduce(lambda a, b: a.unionByName(b), [order_out, customer_out, product_out])
-    return outcomes, first.select("order_id")
+    return reduce(lambda a, b: a.unionByName(b), [order_out, customer_out, product_out])
+
+
+def without_deleted(t: Tables, requests: DataFrame, outcomes: DataFrame) -> Tables:
+    """The tables after the deletions that ``outcomes`` grants, with all lines of deleted orders gone."""
+    granted = requests.join(outcomes.where(F.col("outcome") == "deleted"), "request_id", "left_semi")
+
+    def gone(target: str, id_col: str) -> DataFrame:
+        return granted.where(F.col("target") == target).select(F.col(id_col).alias("id"))
+
+    orders = gone("order", "order_id")
+    return Tables(customers=t.customers.join(gone("customer", "customer_id"), "id", "left_anti"),
+                  products=t.products.join(gone("product", "product_id"), "id", "left_anti"),
+                  orders=t.orders.join(orders, "id", "left_anti"),
+                  items=t.items.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_anti"))
 
 
 def apply_deletion_requests(requests: DataFrame, t: Tables, out_root: str) -> DataFrame:
     """Apply every deletion request, publish new snapshots of the four tables
     and return each request's outcome."""
-    outcomes, deleted_orders = deletion_outcomes(requests, t)
-    outcomes = outcomes.checkpoint(eager=True)
-    deleted = outcomes.where(F.col("outcome") == "deleted").select("request_id")
-    by_target = requests.join(deleted, "request_id", "left_semi")
-    gone_customers = by_target.where(F.col("target") == "customer").select(F.col("customer_id").alias("id"))
-    gone_products = by_target.where(F.col("target") == "product").select(F.col("product_id").alias("id"))
-    gone_orders = deleted_orders.select(F.col("order_id").alias("id"))
-    write_snapshots({
-        "customers": t.customers.join(gone_customers, "id", "left_anti"),
-        "products": t.products.join(gone_products, "id", "left_anti"),
-        "orders": t.orders.join(gone_orders, "id", "left_anti"),
-        "order_items": t.items.join(gone_orders.select(F.col("id").alias("order_id")), "order_id", "left_anti"),
-    }, out_root, CLUSTER_KEYS)
+    outcomes = deletion_outcomes(requests, t).checkpoint(eager=True)
+    left = without_deleted(t, requests, outcomes)
+    write_snapshots({"customers": left.customers, "products": left.products, "orders": left.orders,
+                     "order_items": left.items}, out_root, CLUSTER_KEYS)
     return outcomes

@@ -2,11 +2,12 @@
 
 Parquet folders have no transactions, so a table is published as a
 *snapshot*: the data is written to a fresh folder ``<root>/<name>/snap-<id>``.
-A small manifest names the current folder of every table under ``<root>``;
+A small manifest names the current folders of every table under ``<root>``;
 each change writes a whole new manifest and renames it to the next number in
 ``<root>/_published``. Readers follow the newest manifest, so tables published
 together change together, and nobody sees a half-written one; a job stopped
-half-way leaves unused folders and the old manifest. One job at a time may
+half-way leaves unused folders and the old manifest. A table may consist of
+several folders, so appending writes only the new rows. One job at a time may
 publish under a root. Old snapshots are kept for readers still using them;
 removing them is a retention decision left to the operator.
 """
@@ -95,19 +96,37 @@ def cluster_by(df: DataFrame, key: str) -> DataFrame:
     return df.repartitionByRange(key).sortWithinPartitions(key)
 
 
+def write_part(df: DataFrame, root: str, name: str, cluster_key: str | None = None) -> str:
+    """Write ``df`` to a new folder for table ``name`` that no reader sees until it is published."""
+    folder = f"{root.rstrip('/')}/{name}/snap-{uuid.uuid4().hex}"
+    (cluster_by(df, cluster_key) if cluster_key else df).write.mode("errorifexists").parquet(folder)
+    return folder
+
+
+def publish(spark: SparkSession, root: str, parts: dict[str, list[str]]) -> int:
+    """Make ``parts`` the folders of their tables, all at once; other tables stay as they are.
+    Returns the number of the new version."""
+    folder = f"{root.rstrip('/')}/{MANIFESTS}"
+    version = published_version(spark, root) + 1
+    draft = f"{folder}/draft-{uuid.uuid4().hex}"
+    _write_text_file(spark, draft, json.dumps(published_parts(spark, root) | parts))
+    _rename(spark, draft, f"{folder}/version-{version}")
+    return version
+
+
+def append_parts(tables: dict[str, DataFrame], root: str) -> int:
+    """Add rows to published tables, or start them, all at once. Only the new rows are written."""
+    spark = next(iter(tables.values())).sparkSession
+    new = {name: write_part(df, root, name) for name, df in tables.items()}
+    old = published_parts(spark, root)
+    return publish(spark, root, {name: [*old.get(name, []), folder] for name, folder in new.items()})
+
+
 def write_snapshots(tables: dict[str, DataFrame], root: str, cluster_keys: dict[str, str] | None = None) -> dict[str, str]:
     """Write each table as a new snapshot under ``root``, then publish all of
     them at once. Returns the snapshot folders by table name."""
-    root, folders = root.rstrip("/"), {}
-    for name, df in tables.items():
-        key = (cluster_keys or {}).get(name)
-        folders[name] = f"{root}/{name}/snap-{uuid.uuid4().hex}"
-        (cluster_by(df, key) if key else df).write.mode("errorifexists").parquet(folders[name])
-    spark = next(iter(tables.values())).sparkSession
-    version = max(entry_numbers(spark, f"{root}/{MANIFESTS}", "version-"), default=0) + 1
-    draft = f"{root}/{MANIFESTS}/draft-{uuid.uuid4().hex}"
-    _write_text_file(spark, draft, json.dumps(published_tables(spark, root) | folders))
-    _rename(spark, draft, f"{root}/{MANIFESTS}/version-{version}")
+    folders = {name: write_part(df, root, name, (cluster_keys or {}).get(name)) for name, df in tables.items()}
+    publish(next(iter(tables.values())).sparkSession, root, {name: [folder] for name, folder in folders.items()})
     return folders
 
 
@@ -117,19 +136,23 @@ def write_snapshot(df: DataFrame, root: str, name: str, cluster_key: str | None
     return write_snapshots({name: df}, root, {name: cluster_key} if cluster_key else None)[name]
 
 
-def published_tables(spark: SparkSession, root: str) -> dict[str, str]:
-    """The current snapshot folder of every table published under ``root``."""
-    folder = f"{root.rstrip('/')}/{MANIFESTS}"
-    versions = entry_numbers(spark, folder, "version-")
-    return json.loads(_read_text_file(spark, f"{folder}/version-{versions[-1]}")) if versions else {}
+def published_version(spark: SparkSession, root: str) -> int:
+    """The number of the newest manifest under ``root``; 0 if nothing was published."""
+    return max(entry_numbers(spark, f"{root.rstrip('/')}/{MANIFESTS}", "version-"), default=0)
+
+
+def published_parts(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """The folders that hold the rows of every table published under ``root``."""
+    version = published_version(spark, root)
+    return json.loads(_read_text_file(spark, f"{root.rstrip('/')}/{MANIFESTS}/version-{version}")) if version else {}
 
 
 def read_snapshot(spark: SparkSession, root: str, name: str, schema: str | None = None) -> DataFrame:
-    folder = published_tables(spark, root).get(name)
-    if folder is None:
+    folders = published_parts(spark, root).get(name)
+    if folders is None:
         raise FileNotFoundError(f"no published snapshot of {name} under {root}")
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(folder)
+    return reader.parquet(*folders)
 
 
 def write_json_lines(df: DataFrame, folder: str) -> str:

@@ -26,6 +26,13 @@ SCHEMAS = {
                          "received_at timestamp_ntz"),
     "deletion_requests": ("request_id bigint, requested_at timestamp_ntz, target string, order_id bigint, "
                           "customer_id bigint, product_id bigint"),
+    "order_arrivals": "id bigint, customer_id bigint, created_at timestamp_ntz, arrived_at timestamp_ntz",
+    "customer_inbox": ("entry_id bigint, received_at timestamp_ntz, first_name string, last_name string, "
+                       "email string, details string"),
+    "product_inbox": ("entry_id bigint, received_at timestamp_ntz, name string, category string, "
+                      "price decimal(14,4)"),
+    "order_inbox": ("order_no bigint, received_at timestamp_ntz, customer_id bigint, product_id bigint, "
+                    "quantity int"),
 }
 
 
