@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import divergence, exact, mixing, packing, quality, repeats, search, secrets, sharding, similar
-from orderlens.llm.tables import numbered, saved
+from orderlens.llm.tables import numbered
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,14 +25,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     one and a half times the corpus."""
     rows = numbered(documents(spark, folder)).select("row_id", "doc.doc_id", "doc.text", "doc.source")
     mixed, pieces = mixing.mix_sources(rows, row_col="row_id")
-    texts = saved(mixing.mixed_texts(rows.select("row_id", "text"), pieces), "mix")
-    return mixing.words_taken(mixed, texts).select("doc_id", "size", "source_size", "target", "taken")
+    blocks = mixing.cut_texts(rows.select("row_id", "text"), pieces)
+    return mixing.words_taken(mixed, blocks).select("doc_id", "size", "source_size", "target", "taken")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of at most 1,024 tokens, with checksums of the tokens;
     the folder with the vocabulary is named by TOKENIZER_DIR."""
-    return packing.with_checksums(packing.pack(documents(spark, folder), os.environ["TOKENIZER_DIR"]))
+    return packing.with_checksums(packing.pack(documents(spark, folder), os.environ["TOKENIZER_DIR"], read_specials=True))
 
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,7 +76,9 @@ def draw_slots(targets: DataFrame, block_words: int, shard_slots: int, seed: int
     planned = planned.select("*", F.coalesce(F.sum("slots").over(before), F.lit(0)).alias("first"),
                              F.sum("slots").over(Window.partitionBy()).alias("all_slots")).where("slots > 0")
     chunks = planned.select("*", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / SLOTS_PER_ROW)))
-                            .alias("chunk")).repartition("source", "chunk")
+                            .alias("chunk"))
+    # A fixed number of tasks: the few rows here grow into slots for the whole corpus.
+    chunks = chunks.repartition(int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source", "chunk")
     start = F.col("chunk") * SLOTS_PER_ROW
     slots = chunks.select("*", F.explode(F.sequence(start, F.least(start + SLOTS_PER_ROW, F.col("slots")) - 1))
                           .alias("slot"))
@@ -93,7 +95,7 @@ def draw_slots(targets: DataFrame, block_words: int, shard_slots: int, seed: int
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
-                block_words: int = 256, shard_slots: int = 65_536, seed: int = 7, id_col: str = "doc_id",
+                block_words: int = 256, shard_slots: int = 16_384, seed: int = 7, id_col: str = "doc_id",
                 text_col: str = "text", source_col: str = "source",
                 row_col: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Mix the sources of ``docs`` by weight; returns ``(documents, pieces)``.
@@ -128,26 +130,34 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     return documents, pieces
 
 
-def mixed_texts(texts: DataFrame, pieces: DataFrame, row_col: str = "row_id", text_col: str = "text") -> DataFrame:
-    """The mix itself: a row for each of ``pieces``, sorted by ``shard``, ``position`` and
-    ``offset``, with its words as ``text_col`` and the other columns of ``texts``.
+def cut_texts(texts: DataFrame, pieces: DataFrame, row_col: str = "row_id", text_col: str = "text") -> DataFrame:
+    """The blocks of the mix: for each of ``pieces`` its ``shard``, ``position`` and ``offset``, its words as
+    ``text_col``, their number as ``taken``, and the other columns of ``texts``.
 
     ``row_col`` of ``texts`` is the ``row`` of the pieces. Words keep the white space around
     them, so the pieces of one pass over a text add up to the text."""
     place = ("shard", "position", "offset")
     read = pieces.groupBy("row").agg(F.collect_list(F.struct(*place, "from_word", "to_word")).alias("_read"))
+
+    def piece(words: Column, r: Column) -> Column:
+        held = F.slice(words, (r["from_word"] + 1).cast("int"), (r["to_word"] - r["from_word"]).cast("int"))
+        return F.struct(*[r[name].alias(name) for name in place], F.size(held).alias("taken"), F.array_join(held, "").alias("text"))
+
     # The array of one element binds the words to a name, so that a text is split once for all its pieces.
-    cut = F.flatten(F.transform(F.array(F.regexp_extract_all(F.col(text_col), F.lit(SPACED_WORD), F.lit(0))), lambda words: F.transform(
-        "_read", lambda r: F.struct(*[r[name].alias(name) for name in place], F.array_join(F.slice(
-            words, (r["from_word"] + 1).cast("int"), (r["to_word"] - r["from_word"]).cast("int")), "").alias("text")))))
+    cut = F.flatten(F.transform(F.array(F.regexp_extract_all(F.col(text_col), F.lit(SPACED_WORD), F.lit(0))),
+                                lambda words: F.transform("_read", lambda r: piece(words, r))))
     others = [name for name in texts.columns if name != text_col]
     blocks = texts.join(read, F.col(row_col) == F.col("row")).select(*others, F.explode(cut).alias("_piece"))
-    return (blocks.select(*others, *[F.col("_piece")[name].alias(name) for name in place], F.col("_piece.text").alias(text_col))
-            .orderBy(*place))
+    return blocks.select(*others, *[F.col("_piece")[name].alias(name) for name in (*place, "taken")], F.col("_piece.text").alias(text_col))
+
+
+def in_shards(blocks: DataFrame) -> DataFrame:
+    """The blocks of the mix with each shard in one piece, sorted by ``position`` and ``offset``."""
+    return blocks.repartition("shard").sortWithinPartitions("shard", "position", "offset")
 
 
-def words_taken(documents: DataFrame, texts: DataFrame, row_col: str = "row_id", text_col: str = "text") -> DataFrame:
-    """``documents`` with ``taken``: the words of each row in the ``texts`` of the mix, repeats
+def words_taken(documents: DataFrame, blocks: DataFrame, row_col: str = "row_id") -> DataFrame:
+    """``documents`` with ``taken``: the words of each row in the ``blocks`` of the mix, repeats
     counted."""
-    taken = texts.groupBy(F.col(row_col).alias("row")).agg(F.sum(word_count(F.col(text_col))).alias("taken"))
+    taken = blocks.groupBy(F.col(row_col).alias("row")).agg(F.sum("taken").alias("taken"))
     return documents.join(taken, "row", "left").withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long"))

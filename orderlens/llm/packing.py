@@ -28,37 +28,41 @@ PLANNED_TOKENS = 2_000_000
 
 SCHEMA = "id {id}, start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long"
 
-_encoders: dict[str, tuple[Encoder, np.ndarray]] = {}
+_encoders: dict[tuple[str, bool], tuple[Encoder, np.ndarray]] = {}
 
 
 class Encoder:
-    """Token ids of whole texts; a special token's name in a text is ordinary text.
+    """Token ids of whole texts. A special token's name in a text is that token if ``read_specials``,
+    else ordinary text.
 
     Of two libraries that share the vocabulary, the faster one takes all texts but those whose
     white space is too long for its split pattern."""
 
-    def __init__(self, tokenizer_dir: str, ranks: dict[bytes, int]):
-        self.fast = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    def __init__(self, tokenizer_dir: str, ranks: dict[bytes, int], read_specials: bool):
         self.full = Tokenizer.from_file(os.path.join(tokenizer_dir, VOCABULARY))
-        self.full.encode_special_tokens = True
+        self.full.encode_special_tokens = not read_specials
+        self.specials = {token.content: i for i, token in self.full.get_added_tokens_decoder().items()} if read_specials else {}
+        self.fast = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=self.specials)
 
     def encode(self, text: str) -> np.ndarray:
         try:
-            return self.fast.encode_to_numpy(text, disallowed_special=())
+            return self.fast.encode_to_numpy(text, allowed_special=set(self.specials), disallowed_special=())
         except ValueError:  # the pattern ran out of stack
             return np.array(self.full.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
-def encoder(tokenizer_dir: str) -> tuple[Encoder, np.ndarray]:
+def encoder(tokenizer_dir: str, read_specials: bool = False) -> tuple[Encoder, np.ndarray]:
     """The encoder, and for each token id whether its text ends a sentence or line. Loaded once
     per Python worker."""
-    if tokenizer_dir not in _encoders:
+    key = tokenizer_dir, read_specials
+    if key not in _encoders:
         with open(os.path.join(tokenizer_dir, RANKS), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        ends = np.zeros(max(ranks.values()) + 1, bool)
+        encoding = Encoder(tokenizer_dir, ranks, read_specials)
+        ends = np.zeros(max([*ranks.values(), *encoding.specials.values()]) + 1, bool)
         ends[[rank for token, rank in ranks.items() if token.rstrip(b"\"')")[-1:] in (b".", b"!", b"?", b"\n")]] = True
-        _encoders[tokenizer_dir] = Encoder(tokenizer_dir, ranks), ends
-    return _encoders[tokenizer_dir]
+        _encoders[key] = encoding, ends
+    return _encoders[key]
 
 
 def padding(length: int, limit: int) -> int:
@@ -139,21 +143,22 @@ def pieces_of(doc_ids: list, streams: list[np.ndarray], ends: np.ndarray, limit:
 
 
 def pack(docs: DataFrame, tokenizer_dir: str, limit: int = 1024, sentence_cost: int = 8, word_cost: int = 32,
-         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+         read_specials: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pack every document into sequences of at most ``limit`` tokens, in the documents' order.
 
     A document is its text's tokens and one end token (id 0). Each task packs the documents of
     its own input partition, so no text is shuffled. Within a task the cuts are those that
     minimise padding plus truncation penalties: ``sentence_cost`` for a cut inside a document
     after a sentence, ``word_cost`` elsewhere. A long document is spread over as many sequences
-    as it needs. ``tokenizer_dir`` must be readable by the executors.
+    as it needs. ``tokenizer_dir`` must be readable by the executors. The name of a special token
+    in a text is ordinary text, so that no text can end its own document, unless ``read_specials``.
 
     One row per piece: the id, ``start`` and ``length`` in the document's tokens, ``ids``, those
     tokens, ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence. The ``ids`` of a
     sequence's pieces, joined by ``offset``, are the sequence. A null text counts as empty and gives one end token; repeated
     rows are packed each; an empty table gives no rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, ends = encoder(tokenizer_dir)
+        encoding, ends = encoder(tokenizer_dir, read_specials)
         sequence = TaskContext.get().partitionId() << 33
         doc_ids, streams, held = [], [], 0
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -56,36 +57,55 @@ def spans(text: Column, pattern: str, group: int = 0, least: int = 0) -> Column:
                                                    lambda state: state["found"]))
 
 
-def _weight(count: Column) -> Column:
-    return F.when(count > 1, count * F.log2(count.cast("double"))).otherwise(F.lit(0.0))
+# Counts of a window's characters: one byte for each from "+" to "z", eight to a number.
+COUNTERS = 10
+# c * log2(c) for each count c that a window can have.
+WEIGHTS = [0.0, *[c * math.log2(c) for c in range(1, WINDOW + 1)]]
 
 
 def random_part(text: Column, least: Column) -> Column:
-    """The stretch of an ASCII string covered by windows whose entropy is at least ``least``:
+    """The stretch of a key string covered by windows whose entropy is at least ``least``:
     ``first`` and ``last`` window ends, null if there is none.
 
     The window slides by one character at a time. The entropy of a window with counts c is
     log2(w) - sum(c log2 c) / w; a step changes the counts of the character that enters and of
-    the one that leaves, and the sum by their terms alone."""
-    def slide(state: Column, at: Column) -> Column:
-        enters, leaves = F.ascii(F.substr(text, at, F.lit(1))), F.ascii(F.substr(text, at - WINDOW, F.lit(1)))
-        leaves = F.when(at > WINDOW, leaves).otherwise(F.lit(0))
-        more, less = F.get(state["counts"], enters), F.get(state["counts"], leaves)
-        change = F.when(enters == leaves, F.lit(0.0)).otherwise(
-            _weight(more + 1) - _weight(more) + F.when(at > WINDOW, _weight(less - 1) - _weight(less)).otherwise(F.lit(0.0)))
-        total = state["total"] + change
-        hit = (at >= WINDOW) & (F.log2(F.lit(float(WINDOW))) - total / WINDOW >= least)
-        counts = F.transform(state["counts"], lambda c, k: c + F.when(k == enters, 1).otherwise(0)
-                             - F.when((k == leaves) & (at > WINDOW), 1).otherwise(0))
-        return F.struct(counts.alias("counts"), total.alias("total"),
+    the one that leaves, and the sum by their terms alone. So the work grows with the length."""
+    weights = F.array(*[F.lit(w) for w in WEIGHTS])
+
+    def bits(code: Column) -> Column:
+        return code.bitwiseAND(7) * 8
+
+    def count(counts: Column, code: Column) -> Column:
+        held = F.call_function("shiftright", F.get(counts, F.shiftright(code, 3)), bits(code))
+        return held.bitwiseAND(255).cast("int")
+
+    def one(code: Column, place: Column) -> Column:
+        return F.when(F.shiftright(code, 3) == place, F.call_function("shiftleft", F.lit(1).cast("long"), bits(code))).otherwise(F.lit(0))
+
+    def slide(codes: Column, state: Column, at: Column) -> Column:
+        enters, leaves = F.get(codes, at - 1), F.get(codes, at - 1 - WINDOW)
+        more, less = count(state["counts"], enters), count(state["counts"], leaves)
+        change = F.get(weights, more + 1) - F.get(weights, more) + F.coalesce(F.get(weights, less - 1) - F.get(weights, less), F.lit(0.0))
+        moved = F.transform(state["counts"], lambda c, k: c + one(enters, k) - one(leaves, k))
+        stays = F.coalesce(enters == leaves, F.lit(False))
+        return F.struct(F.when(stays, state["counts"]).otherwise(moved).alias("counts"),
+                        F.when(stays, state["total"]).otherwise(state["total"] + change).alias("total"), state["first"].alias("first"),
+                        state["last"].alias("last"))
+
+    def judged(state: Column, at: Column) -> Column:
+        hit = (at >= WINDOW) & (F.lit(math.log2(WINDOW)) - state["total"] / WINDOW >= least)
+        return F.struct(state["counts"].alias("counts"), state["total"].alias("total"),
                         F.when(hit & state["first"].isNull(), at).otherwise(state["first"]).alias("first"),
                         F.when(hit, at).otherwise(state["last"]).alias("last"))
 
     nothing = F.lit(None).cast("int")
-    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"),
+    start = F.struct(F.array_repeat(F.lit(0).cast("long"), COUNTERS).alias("counts"), F.lit(0.0).alias("total"),
                      nothing.alias("first"), nothing.alias("last"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(text)), start, slide,
-                       lambda state: F.struct(state["first"].alias("first"), state["last"].alias("last")))
+    # Arrays of one element bind a value to a name, so that it is computed once.
+    return F.transform(F.array(F.transform(F.split(text, ""), lambda c: F.ascii(c) - ord("+"))), lambda codes: F.aggregate(
+        F.sequence(F.lit(1), F.size(codes)), start,
+        lambda state, at: F.transform(F.array(slide(codes, state, at)), lambda moved: judged(moved, at))[0],
+        lambda state: F.struct(state["first"].alias("first"), state["last"].alias("last"))))[0]
 
 
 def _as_kind(found: Column, kind: int) -> Column:
@@ -127,11 +147,18 @@ def find_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED, id_col: str
         least = F.lit(None).cast("double")
         for pattern, bits in reversed(CLASSES):
             least = F.when(s["said"].rlike(pattern), F.lit(bits).cast("double")).otherwise(least)
-        part = F.when(least.isNotNull(), random_part(s["said"], least))
-        return F.struct((s["start"] + part["first"] - WINDOW).alias("start"), (s["start"] + part["last"]).alias("end"),
-                        F.substr(s["said"], part["first"] - WINDOW + 1, part["last"] - part["first"] + WINDOW).alias("said"))
+        return F.struct(s["start"].alias("start"), s["said"].alias("said"), least.alias("least"))
 
-    rows = rows.withColumn("_random", F.when(F.size("_long") > 0, F.transform("_long", judged)))
+    def searched(s: Column) -> Column:
+        return F.struct(s["start"].alias("start"), s["said"].alias("said"),
+                        F.when(s["least"].isNotNull(), random_part(s["said"], s["least"])).alias("part"))
+
+    def placed(s: Column) -> Column:
+        first, last = s["part"]["first"], s["part"]["last"]
+        return F.struct((s["start"] + first - WINDOW).alias("start"), (s["start"] + last).alias("end"),
+                        F.substr(s["said"], first - WINDOW + 1, last - first + WINDOW).alias("said"))
+
+    rows = rows.withColumn("_random", F.when(F.size("_long") > 0, F.transform(F.transform(F.transform("_long", judged), searched), placed)))
     random = F.filter("_random", lambda s: s["start"].isNotNull() & ~F.regexp_replace(s["said"], OWN_WORD, "").rlike(PLACEHOLDER))
     return rows.select(F.col("_id").alias(id_col), *[F.greatest(F.size(F.coalesce(f"_{k}", F.array())), F.lit(0)).cast("long")
                                                      .alias(f"n_{k}") for k in KINDS[:3]],

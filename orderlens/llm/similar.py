@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.tables import MAX_BROADCAST_IDS, saved, without_rows
+from orderlens.llm.tables import MAX_BROADCAST_IDS, discard, saved, without_rows
 from orderlens.llm.words import gram_hashes, word_hashes
 from orderlens.llm.workers import ship_package
 from orderlens.plans.components import connected_components
@@ -170,7 +170,9 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80, id_col:
                           .mapInArrow(cut, "row long, fragment long, grams array<long>"), "fragments")
         counted = count_overlaps(pairs.select("a", "b"), fragments).join(pairs, ["a", "b"])
         union = F.col("size_a") + F.col("size_b") - F.col("overlap")
-        return saved(counted.where(100 * F.col("overlap") >= percent * union).select("a", "b"), "links")
+        links = saved(counted.where(100 * F.col("overlap") >= percent * union).select("a", "b"), "links")
+        discard(pairs, fragments)
+        return links
 
     repeated = rows.join(first, "digest").where("row != first").select(F.col("row").alias("row_id"))
     distinct = without_rows(texts.select(F.col("row").alias("row_id"), "text"), repeated)
@@ -210,5 +212,6 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80, id_col:
     owned = rows.join(first, "digest", "left").select("row", "size", F.when(F.col("size") > 0, F.col("first")).otherwise(F.col("row")).alias("first"))
     owned = owned.join(components.withColumnRenamed("node", "first"), "first", "left").withColumn("component", F.coalesce("component", "first"))
     owned = saved(owned.join(texts.select("row", "id"), "row").select("row", "id", "size", "component"), "owned")
+    discard(texts, summary, lists, tried, joined, open_lists, components)
     names = owned.groupBy("component").agg(F.min("id").alias("component_id"))
     return owned.join(names, "component").select(F.col("id").alias(id_col), "size", "component_id")

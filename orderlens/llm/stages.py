@@ -1,7 +1,9 @@
 """Corpus operators as filters: documents in, the documents that stay out.
 
 Each stage names the rows by their place in the stored input, judges them by that name, and drops
-or rewrites them, so ids may be null or repeated and columns may have any name.
+or rewrites them, so ids may be null or repeated and columns may have any name. Null and empty
+texts fail the quality rules; in the later stages they count as equal texts without words, which
+the mix does not take and packing turns into an end token each.
 """
 
 from __future__ import annotations
@@ -43,7 +45,7 @@ def dissimilar_documents(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The source mix, in its order: a row for each stretch of a document that the mix reads at
+    """The source mix, shard by shard: a row for each stretch of a document that the mix reads at
     once, with that text and the document's other columns. ``n_chars`` follows the text."""
     rows = numbered(docs)
     _, pieces = mixing.mix_sources(_fields(rows, "text", "source"), id_col="row_id", row_col="row_id")
@@ -51,7 +53,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     others = [name for name in kinds if name not in ("text", "n_chars")]
     texts = rows.select("row_id", F.col("doc.text").alias("_text"), *[F.col("doc")[name].alias(f"_{i}") for i, name in enumerate(others)])
     changed = {"text": F.col("_text"), "n_chars": F.length("_text")} | {name: F.col(f"_{i}") for i, name in enumerate(others)}
-    return mixing.mixed_texts(texts, pieces, text_col="_text").select(
+    return mixing.in_shards(mixing.cut_texts(texts, pieces, text_col="_text")).select(
         *[changed[name].cast(kind).alias(name) for name, kind in kinds.items()])
 
 
