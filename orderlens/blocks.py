@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.json_fields import detail_field
+from orderlens.functions.json_fields import detail_field, details_is_valid
 from orderlens.functions.patterns import contains_pattern, is_blank_col
 from orderlens.operators import generate
 from orderlens.operators.reports import city_totals, invoice_lines
@@ -152,9 +152,9 @@ def random_int(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def json_get_value(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The details city as a JSON value (variant), NULL for text that is not JSON. A repeated key keeps its last value."""
+    """The details city as a JSON value (variant), NULL for text that is not one JSON object. A repeated key keeps its last value."""
     customers = read_table(spark, base_dir, "customers")
-    return customers.select("id", F.from_json("details", "city variant")["city"].alias("city"))
+    return customers.select("id", F.when(details_is_valid("details"), F.from_json("details", "city variant")["city"]).alias("city"))
 
 
 def json_get_text(spark: SparkSession, base_dir: str) -> DataFrame:

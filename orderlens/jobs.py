@@ -371,7 +371,8 @@ def product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def category_from_name(spark: SparkSession, base_dir: str) -> DataFrame:
-    return learning.category_from_name(_t(spark, base_dir))
+    """Predicted categories of new products, for those without one and a held-out fifth."""
+    return learning.category_from_name(read_table(spark, base_dir, "product_inbox"))
 
 
 def daily_revenue_forecast(spark: SparkSession, base_dir: str) -> DataFrame:

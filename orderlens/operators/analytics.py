@@ -59,14 +59,13 @@ def top_products_by_revenue(t: Tables, k: int = 10) -> DataFrame:
     """The k products with the highest revenue; ties by product id.
 
     ``orderBy(...).limit(k)`` runs as a distributed top-k (each task keeps its
-    best k), so only k rows per task reach the final step."""
-    top = (product_revenue(t).where(F.col("revenue").isNotNull())
-           .orderBy(F.col("revenue").desc(), F.col("product_id").asc()).limit(k))
+    best k), so only k rows per task reach the final step. The k ranked rows are
+    then sent to the products for their names, so lines are read once."""
+    best = [F.col("revenue").desc(), F.col("product_id").asc()]
+    top = product_revenue(t).where(F.col("revenue").isNotNull()).orderBy(*best).limit(k)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*best)).cast("int"))
     names = t.products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
-    ranked = top.withColumn("rank", F.row_number().over(
-        Window.orderBy(F.col("revenue").desc(), F.col("product_id").asc())).cast("int"))
-    return (ranked.join(F.broadcast(names.join(top.select("product_id"), "product_id", "left_semi")),
-                        "product_id", "inner")
+    return (names.join(F.broadcast(ranked), "product_id")
             .select("rank", "product_id", "product_name", "revenue", "n_orders")
             .orderBy("rank"))
 

@@ -38,14 +38,15 @@ def line_amount(quantity: str = "quantity", price: str = "price") -> F.Column:
     return (F.col(quantity) * F.col(price)).cast(LINE_TOTAL_TYPE)
 
 
-def customer_places(customers: DataFrame) -> DataFrame:
+def customer_places(customers: DataFrame, *carry: str) -> DataFrame:
     """``customer_id, customer_city, customer_country`` from the details JSON,
-    parsed once per customer before any fan-out."""
+    parsed once per customer before any fan-out, and the columns named in ``carry``."""
     obj = details_object("details")
     return customers.select(
         F.col("id").alias("customer_id"),
         obj.getField("city").alias("customer_city"),
         obj.getField("country").alias("customer_country"),
+        *carry,
     )
 
 

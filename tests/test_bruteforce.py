@@ -2,8 +2,10 @@
 
 import itertools
 import math
+import os
 import unicodedata
 from collections import Counter, defaultdict
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -11,6 +13,7 @@ import pytest
 from orderlens import load_tables
 from orderlens.operators import analytics, baskets, graph, learning, quality, sketches
 from orderlens.operators.sales import order_totals
+from orderlens.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -173,29 +176,16 @@ def test_city_name_variants(t):
     assert got == expected
 
 
-def test_category_model_learns_name_words(spark):
-    from decimal import Decimal
-
-    from orderlens.sources.tables import SCHEMAS, Tables
-
-    # Made-up catalogue whose names carry their category, with case and space noise.
-    words = {"Garden": ["rake", "hose", "spade"], "Kitchen": ["whisk", "kettle", "ladle"],
-             "Toys": ["yo-yo", "kite", "puzzle"]}
-    rows = []
-    i = 0
-    for category, names in words.items():
-        for n in range(60):
-            i += 1
-            label = category if n % 3 else f" {category.upper()} "
-            rows.append((i, f"{names[n % 3].title()} {i}", label, Decimal("1.00")))
-    empty = spark.createDataFrame([], SCHEMAS["customers"])
-    t = Tables(customers=empty, products=spark.createDataFrame(rows, SCHEMAS["products"]),
-               orders=spark.createDataFrame([], SCHEMAS["purchase_orders"]),
-               items=spark.createDataFrame([], SCHEMAS["order_items"]))
-    test_rows = learning.category_from_name(t).where("split = 'test'").collect()
-    assert len(test_rows) > 10
-    accuracy = sum(r.category == r.predicted_category for r in test_rows) / len(test_rows)
-    assert accuracy >= 0.9
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+def test_category_is_told_from_names_not_learned_from(spark, folder):
+    entries = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder), "product_inbox")
+    told = {r.entry_id: r for r in entries.where("name IS NOT NULL").collect()}
+    found = {r.entry_id: r for r in learning.category_from_name(entries).collect()}
+    assert set(found) == {i for i, r in told.items() if i % 5 == 0 or r.category is None}
+    assert all(found[i].category == (told[i].category.strip().lower() if told[i].category else None) for i in found)
+    assert {r.predicted_category for r in found.values()} <= {r.category.strip().lower() for i, r in told.items() if i % 5 and r.category}
+    known = [r for r in found.values() if r.category is not None]
+    assert sum(r.category == r.predicted_category for r in known) >= 0.8 * len(known)
 
 
 def test_segments_and_recommendations_cover_their_inputs(spark, sf0001):
@@ -208,6 +198,8 @@ def test_segments_and_recommendations_cover_their_inputs(spark, sf0001):
     recs = learning.product_recommendations(t, k=5).collect()
     assert recs and not any((r.customer_id, r.product_id) in bought for r in recs)
     given = Counter(r.customer_id for r in recs)
-    assert {n for n in given.values()} == {5}
+    goods, people = ({r.id for r in df.collect()} for df in (t.products, t.customers))
+    left = Counter({c: len(goods - {p for _, p in pairs}) for c, pairs in groupby(sorted(b for b in bought if b[1] in goods), lambda b: b[0])})
+    assert given == Counter({c: min(5, n) for c, n in left.items() if n and c in people})
     forecast = learning.daily_revenue_forecast(t, horizon_days=7).collect()
     assert forecast and all(r.forecast_revenue >= 0 for r in forecast)

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from orderlens.functions.patterns import is_blank_after_space_trim
+from orderlens import blocks
 from orderlens.operators import exports, reports
 from orderlens.plans.sql_functions import register_sql_functions
 from orderlens.session import scratch_path
@@ -184,3 +185,22 @@ def test_answer_report_requests_positions(spark, t):
     answers = reports.answer_invoice_requests(t, requests).collect()
     assert sorted(r.product_name for r in answers) == ["Disk 10", "Disk 2"]
     assert {r.order_total for r in answers} == {Decimal("20.35")}
+
+
+def test_all_readers_of_details_agree(spark, tmp_path):
+    # Made-up details: valid ones with the city expected from them, then broken ones without.
+    details = {'{"city":"b"}': "b", ' {"city":"a","city":"b"}\n': "b", '{"city":1.50}': "1.50", '{"a":"x 1.0 \\" 2.0","city":-12.30e5}': "-12.30e5",
+               '{"city":"1.0","b":[1.50]}': "1.0", '{"city":7}': "7", '{"city":"b"}]': None, '{"city":"b"} x': None, '{"city":NaN}': None,
+               '{"city":"b"}{"city":"c"}': None, '{1.5:"a","city":"b"}': None, '{"city":01.5}': None, '[{"city":"b"}]': None, "{}": None}
+    people = [(i, "F", "L", f"{i}@x", text) for i, text in enumerate(details, 1)]
+    t = tables(spark, customers=people, orders=[(i, i, None) for i, *_ in people], items=[(i, i, 1, 1) for i, *_ in people])
+    register_sql_functions(spark, t)
+    t.customers.write.parquet(str(tmp_path / "customers.parquet"))
+    for i, city in enumerate(details.values(), 1):
+        assert [r.customer_city for r in reports.invoice(t, i).collect()] == [city], people[i - 1]
+    expected = sorted(map(str, set(details.values())))
+    assert sorted(str(r.customer_city) for r in reports.city_distribution(t).collect()) == expected
+    assert sorted(str(r.customer_city) for r in spark.sql("SELECT * FROM city_report()").collect()) == expected
+    texts = {r.id: r.city for r in blocks.json_get_text(spark, str(tmp_path)).collect()}
+    values = {r.id: r.found for r in blocks.json_get_value(spark, str(tmp_path)).selectExpr("id", "city IS NOT NULL AS found").collect()}
+    assert texts == dict(enumerate(details.values(), 1)) and values == {i: city is not None for i, city in texts.items()}
