@@ -263,6 +263,11 @@ def clustered_table_write(spark: SparkSession, base_dir: str) -> DataFrame:
     return exports.clustered_table_write(_t(spark, base_dir), scratch_path(spark, "order-items-clustered"))
 
 
+def lookup_table_write(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order lines laid out for lookups by order, customer, product or time; one row per written file."""
+    return exports.lookup_table_write(_t(spark, base_dir), scratch_path(spark, "lines-for-lookups"))
+
+
 # ------------------------------------------------------------- maintenance --
 
 def assign_line_ids(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.reports import city_distribution, invoice_batch
-from orderlens.plans.storage import cluster_by, read_json_lines, write_json_lines, written_files
-from orderlens.sources.tables import Tables
+from orderlens.plans.storage import cluster_by, cluster_by_all, read_json_lines, write_json_lines, written_files
+from orderlens.sources.tables import Tables, unique_lines, unique_orders
 
 
 def camel_case(name: str) -> str:
@@ -43,3 +43,14 @@ def clustered_table_write(t: Tables, folder: str) -> DataFrame:
     cluster_by(t.items, "order_id").write.mode("errorifexists").parquet(folder)
     written = t.items.sparkSession.read.schema(t.items.schema).parquet(folder)
     return written_files(written, "order_id")
+
+
+def lookup_table_write(t: Tables, folder: str) -> DataFrame:
+    """Write the order lines with their order's customer and time, laid out so that looking up one
+    order, customer, product or order time reads few files; returns each file's ranges. Order
+    times mostly follow order ids, so three keys lay out all four."""
+    orders = unique_orders(t.orders).select(F.col("id").alias("order_id"), "customer_id", "created_at")
+    lines = unique_lines(t.items).join(orders, "order_id", "left").select("id", "order_id", "product_id", "quantity", "customer_id", "created_at")
+    lines = lines.checkpoint(eager=True)  # joined once, read for the cuts, the bounds and the write
+    cluster_by_all(lines, ["order_id", "customer_id", "product_id"]).write.mode("errorifexists").parquet(folder)
+    return written_files(t.items.sparkSession.read.parquet(folder), "order_id", "customer_id", "product_id", "created_at")

@@ -15,6 +15,7 @@ removing them is a retention decision left to the operator.
 from __future__ import annotations
 
 import json
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,6 +115,29 @@ def publish(spark: SparkSession, root: str, parts: dict[str, list[str]]) -> int:
     return version
 
 
+def cluster_by_all(df: DataFrame, keys: list[str], rows_per_file: int = 1_000_000, least_files: int = 64) -> DataFrame:
+    """Deal rows to files so that a lookup by any of ``keys`` can skip most of them.
+
+    The range of each key is cut into equal shares of the rows, 2^b of them. Interleaving the
+    bits of a row's shares gives its place on a curve that keeps rows together which are close in all
+    keys, and each file takes a stretch of that curve. So a file covers a small range of every
+    key, where sorting by one key would spread the others over all files. Very many rows with
+    one place are cut further by the first key. ``df`` is read three times."""
+    files = max(least_files, df.count() // rows_per_file)
+    bits = math.ceil(math.log2(files) / len(keys))
+    shares = [i / (1 << bits) for i in range(1, 1 << bits)]
+    cuts = df.agg(*[F.percentile_approx(key, shares, 100 << bits).alias(key) for key in keys]).first()
+    place = F.lit(0).cast("long")
+    for number, key in enumerate(keys):
+        share = F.lit(0)
+        for cut in sorted(set(cuts[key] or [])):
+            share = share + F.when(F.col(key) > F.lit(cut), 1).otherwise(0)
+        for bit in range(bits):
+            place = place + F.shiftleft(F.shiftright(share, bit).bitwiseAND(1).cast("long"), bit * len(keys) + number)
+    return (df.withColumn("_place", place).repartitionByRange(files, "_place", keys[0])
+            .sortWithinPartitions("_place", keys[0]).drop("_place"))
+
+
 def append_parts(tables: dict[str, DataFrame], root: str) -> int:
     """Add rows to published tables, or start them, all at once. Only the new rows are written."""
     spark = next(iter(tables.values())).sparkSession
@@ -170,9 +194,9 @@ def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder).select(F.col("value").alias("json"))
 
 
-def written_files(df: DataFrame, key: str) -> DataFrame:
-    """Per data file of a written table: row count and min/max of ``key``."""
-    return (df.select(F.col("_metadata.file_path").alias("file_name"), key)
+def written_files(df: DataFrame, *keys: str) -> DataFrame:
+    """Per data file of a written table: row count and min/max of each of ``keys``."""
+    return (df.select(F.col("_metadata.file_path").alias("file_name"), *keys)
             .groupBy("file_name")
             .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.min(key).alias(f"min_{key}"), F.max(key).alias(f"max_{key}")))
+                 *[bound(key).alias(f"{name}_{key}") for key in keys for name, bound in (("min", F.min), ("max", F.max))]))

@@ -1,6 +1,7 @@
 """Clustered layouts, seeding and catalog declarations."""
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
@@ -37,6 +38,21 @@ def test_clustered_write_gives_disjoint_sorted_files(spark, sf001, tmp_path):
         assert ids == sorted(ids)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_a_lookup_by_any_key_reads_few_files(spark, tmp_path, folder):
+    from orderlens import load_tables
+
+    t = load_tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder))
+    files = exports.lookup_table_write(t, str(tmp_path / "lines")).collect()
+    written = spark.read.parquet(str(tmp_path / "lines"))
+    assert sum(r.n_rows for r in files) == t.items.select("id").distinct().count() == written.select("id").distinct().count()
+    for key in ("order_id", "customer_id", "product_id", "created_at"):
+        ranges = [(r[f"min_{key}"], r[f"max_{key}"]) for r in files if r[f"min_{key}"] is not None]
+        values = [r[0] for r in written.select(key).where(f"{key} IS NOT NULL").distinct().collect()]
+        read = sum(low <= value <= high for value in values for low, high in ranges)
+        assert read <= 0.4 * len(values) * len(files), key
+
+
 @pytest.mark.parametrize("step", ["_write_text_file", "_rename"])
 def test_tables_change_together_or_not_at_all(spark, tmp_path, monkeypatch, step):
     def stop(*_):
