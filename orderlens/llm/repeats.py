@@ -1,4 +1,4 @@
-"""Passages that repeat across documents, found with a sparse suffix array."""
+"""Passages that repeat across documents, found by hashes of word runs at content-selected places."""
 
 from __future__ import annotations
 
