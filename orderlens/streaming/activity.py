@@ -31,8 +31,12 @@ from orderlens.sources.tables import SCHEMAS, Tables
 from orderlens.streaming.common import run_until_caught_up
 
 
-def _event_time(col: str) -> F.Column:
-    return F.col(col).cast("timestamp")
+def _clock_time(col: str) -> F.Column:
+    """A time without zone as the instant at which a clock in UTC shows it, whatever the session's
+    zone: windows of whole days then are the days of the stored times."""
+    at = F.col(col)
+    seconds = (F.unix_date(F.to_date(at)).cast("long") * 24 + F.hour(at)) * 3600 + F.minute(at) * 60
+    return F.timestamp_micros((seconds * 1_000_000 + F.extract(F.lit("SECOND"), at) * 1_000_000).cast("long"))
 
 
 def hourly_request_counts_stream(spark: SparkSession, requests: DataFrame, out_root: str) -> DataFrame:
@@ -53,15 +57,16 @@ def daily_revenue_late_stream(spark: SparkSession, t: Tables, orders: DataFrame,
                               lateness: str = "2 days") -> DataFrame:
     """Per closed day: orders and revenue of the orders that arrived in time."""
     root = out_root.rstrip("/")
-    amounts = order_amounts(t).join(valid_orders(t).select("order_id"), "order_id", "left_semi")
+    # Computed once for all micro-batches.
+    amounts = order_amounts(t).join(valid_orders(t).select("order_id"), "order_id", "left_semi").checkpoint(eager=True)
     timed = (orders.where(F.col("created_at").isNotNull())
-             .withColumn("_event_time", _event_time("created_at"))
+             .withColumn("_event_time", _clock_time("created_at"))
              .withWatermark("_event_time", lateness)
              .dropDuplicatesWithinWatermark(["id"])
              .join(amounts.withColumnRenamed("order_id", "id"), "id", "inner"))
     daily = (timed.groupBy(F.window("_event_time", "1 day").alias("w"))
              .agg(F.count(F.lit(1)).alias("n_orders"), F.sum("amount").cast("decimal(31,2)").alias("revenue"))
-             .select(F.to_date(F.col("w.start")).alias("day"), "n_orders", "revenue"))
+             .select(F.date_from_unix_date(F.floor(F.unix_seconds("w.start") / 86_400).cast("int")).alias("day"), "n_orders", "revenue"))
     run_until_caught_up(daily.writeStream.outputMode("append").format("parquet")
                         .option("path", f"{root}/daily"), f"{root}/_checkpoint")
     return spark.read.schema("day date, n_orders bigint, revenue decimal(31,2)").parquet(f"{root}/daily")

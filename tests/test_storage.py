@@ -93,17 +93,24 @@ def test_create_order_tables_declares_types_and_comments(spark, sf0001):
     assert spark.table("catalog_test.orders").count() > 0
 
 
-def test_late_orders_are_dropped_after_their_day_closed(spark, tmp_path):
+@pytest.fixture(params=["UTC", "America/New_York", "Asia/Tokyo"])
+def zone(spark, request):
+    spark.conf.set("spark.sql.session.timeZone", request.param)
+    yield
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_late_orders_are_dropped_after_their_day_closed(spark, tmp_path, zone):
     t = tables(spark)
     schema = SCHEMAS["purchase_orders"]
     src, out = str(tmp_path / "orders"), str(tmp_path / "out")
-    day = dt.datetime(2024, 1, 1, 12, 0)
-    # Orders 1 and 3 arrive on time for 2024-01-01; the stream then moves five days on.
+    day = dt.datetime(2024, 7, 1, 23, 30, 0, 5)
+    # Orders 1 and 3 arrive on time for 2024-07-01; the stream then moves five days on.
     spark.createDataFrame([(1, 1, day), (3, 2, day)], schema).coalesce(1).write.parquet(f"{src}/a")
     spark.createDataFrame([(7, 6, day + dt.timedelta(days=5))], schema).coalesce(1).write.parquet(f"{src}/b")
-    # The next delivery closes and writes 2024-01-01; order 4 of that day arrives after it: dropped.
+    # The next delivery closes and writes 2024-07-01; order 4 of that day arrives after it: dropped.
     spark.createDataFrame([(2, 1, day + dt.timedelta(days=5, hours=1))], schema).coalesce(1).write.parquet(f"{src}/c")
     spark.createDataFrame([(4, 3, day)], schema).coalesce(1).write.parquet(f"{src}/d")
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
     rows = {r.day: (r.n_orders, r.revenue) for r in activity.daily_revenue_late_stream(spark, t, stream, out).collect()}
-    assert rows[dt.date(2024, 1, 1)] == (2, Decimal("33.78"))   # orders 1 (23.68) and 3 (10.10)
+    assert rows[dt.date(2024, 7, 1)] == (2, Decimal("33.78"))   # orders 1 (23.68) and 3 (10.10)
