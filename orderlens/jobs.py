@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import (analytics, baskets, exports, generate, graph, intake, integrity, learning, loading,
-                                 maintenance, product_insights, quality, reports, seeding, sketches)
+from orderlens.operators import (analytics, baskets, customer_data, exports, generate, graph, intake, integrity, learning,
+                                 loading, maintenance, movements, product_insights, quality, reports, seeding, sketches)
 from orderlens.plans import sql_functions
 from orderlens.streaming import activity as streaming_activity
 from orderlens.streaming import ingest as streaming_ingest
@@ -452,3 +452,33 @@ def unusual_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def search_term_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return product_insights.search_term_coverage(_t(spark, base_dir), read_table(spark, base_dir, "api_requests"))
+
+
+# --------------------------------------------------- movements, customer data --
+
+def city_report_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily changes of the city report by waiting lines and deletions; the last report goes below the shared location."""
+    return movements.city_report_history(_t(spark, base_dir), read_table(spark, base_dir, "order_item_inbox"),
+                                         read_table(spark, base_dir, "deletion_requests"), scratch_path(spark, "report-history"))
+
+
+def city_revenue_movement(spark: SparkSession, base_dir: str) -> DataFrame:
+    return movements.city_revenue_movement(_t(spark, base_dir))
+
+
+def erase_customer_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Erase what is personal of customers who must stay; the new table goes below the shared location."""
+    return customer_data.erase_customer_data(read_table(spark, base_dir, "deletion_requests"), _t(spark, base_dir),
+                                             scratch_path(spark, "erased-customers"))
+
+
+def small_database_copy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A tenth of the customers and all that belongs to them, copied below the shared location."""
+    return customer_data.small_database_copy(_t(spark, base_dir), scratch_path(spark, "small-copy"))
+
+
+def stream_early_invoice_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests for invoices of orders that arrived only later, from both tables as streams."""
+    return streaming_reports.early_invoice_requests_stream(spark, read_stream(spark, base_dir, "api_requests"),
+                                                           read_stream(spark, base_dir, "order_arrivals"),
+                                                           scratch_path(spark, "early-requests"))

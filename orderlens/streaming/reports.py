@@ -11,6 +11,9 @@ micro-batch.
 
 ``stream_invoice_requests``: invoice requests are answered per micro-batch
 with the batch invoice job and committed to a folder per batch id.
+
+``early_invoice_requests_stream``: a join of two streams finds invoice
+requests that came before their order did.
 """
 
 from __future__ import annotations
@@ -83,3 +86,27 @@ def invoice_requests_stream(spark: SparkSession, t: Tables, requests: DataFrame,
     if not path_exists(spark, f"{root}/answers"):
         return spark.createDataFrame([], INVOICE_ANSWER_SCHEMA)
     return spark.read.schema(INVOICE_ANSWER_SCHEMA + ", batch int").parquet(f"{root}/answers").drop("batch")
+
+
+NOTICE_SCHEMA = "request_id bigint, order_id bigint, requested_at timestamp_ntz, arrived_at timestamp_ntz"
+
+
+def early_invoice_requests_stream(spark: SparkSession, requests: DataFrame, arrivals: DataFrame, out_root: str) -> DataFrame:
+    """Match streamed invoice requests with orders that arrive only later; returns all notices.
+
+    Either side waits in the join's state for the other, for as long as it takes, so the state
+    holds every request and order id. Each micro-batch's notices are committed once to
+    ``<out_root>/notices/batch=<id>``."""
+    root = out_root.rstrip("/")
+    asked = requests.where("endpoint = 'invoice' AND order_id IS NOT NULL").select("request_id", "order_id", "requested_at")
+    arrived = arrivals.dropDuplicates(["id"]).select(F.col("id").alias("arrived_id"), "arrived_at")
+    early = (asked.join(arrived, F.expr("order_id = arrived_id AND arrived_at > requested_at"))
+             .select("request_id", "order_id", "requested_at", "arrived_at"))
+
+    def notify(batch: DataFrame, batch_id: int) -> None:
+        commit_folder(spark, batch, f"{root}/notices/batch={batch_id}")
+
+    run_until_caught_up(early.writeStream.foreachBatch(notify), f"{root}/_checkpoint")
+    if not path_exists(spark, f"{root}/notices"):
+        return spark.createDataFrame([], NOTICE_SCHEMA)
+    return spark.read.schema(NOTICE_SCHEMA + ", batch int").parquet(f"{root}/notices").drop("batch")
