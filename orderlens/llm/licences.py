@@ -48,17 +48,23 @@ LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([-._][^/]*)?$"
 
 # White space and comment marks before a line.
 MARGIN = r"(?m)^[\x20\t\r/*#;%!<>|-]+"
-# Longer blocks than this are several times as long as any header and so unlike all of them.
-BLOCK_WORDS = 600
+# A line that is a comment by itself.
+COMMENT_LINE = r"^[\x20\t]*(#|//|--|;|%|!)"
 
 
 def notices_of(path: Column, text: Column) -> Column:
-    """What a file may state its licence in: lines, paragraphs and the first block that mention
-    one, and the whole text if the file is named like a licence. Null if nothing mentions one."""
+    """What a file may state its licence in: lines, paragraphs, the first block and the comment
+    lines at the top that mention one, and the whole text if the file is named like a licence.
+    Null if nothing mentions one."""
     plain = F.regexp_replace(text, MARGIN, "")
+    # The comment ends where code begins, with or without a blank line between them.
+    rows = F.split(F.ltrim(text), "\n")
+    code = F.array_position(F.transform(rows, lambda row: row.rlike(COMMENT_LINE)), F.lit(False))
+    comment = F.regexp_replace(F.array_join(F.slice(rows, 1, F.greatest(code - 1, F.lit(0)).cast("int")), "\n"), MARGIN, "")
     head = F.regexp_replace(F.get(F.split(F.ltrim(text), r"\n[\x20\t\r]*\n", 2), F.lit(0)), MARGIN, "")
-    blocks = F.filter(F.array_append(F.split(plain, r"\n{2,}"), head),
-                      lambda block: block.rlike(NOTICE) & (F.size(F.split(block, r"\s+")) <= BLOCK_WORDS))
+    # Comments hold paragraphs too.
+    blocks = F.filter(F.concat(F.split(plain, r"\n{2,}"), F.array(head, comment), F.split(comment, r"\n{2,}")),
+                      lambda block: block.rlike(NOTICE))
     whole = F.when(path.rlike(LICENCE_FILE), F.array(plain)).otherwise(F.array().cast("array<string>"))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOTICE))
     return F.when(text.rlike(NOTICE), F.array_distinct(F.concat(lines, blocks, whole)))
