@@ -81,7 +81,9 @@ def nearest_templates(notices: DataFrame, templates: DataFrame, least: float) ->
     vectors of term counts weighed by how rare a term is among all distinct notices; the score is
     their cosine. Notices under ``least`` are left out."""
     total = notices.count()
-    counted = notices.select("notice", F.explode(terms(F.col("said"))).alias("term")).groupBy("notice", "term").count()
+    # Texts are shuffled once; their terms, each with a key beside it, would take more room.
+    counted = (notices.repartition("notice").select("notice", F.explode(terms(F.col("said"))).alias("term"))
+               .groupBy("notice", "term").count())
     rarity = counted.groupBy("term").agg((F.log((total + 1) / (F.count("*") + 1)) + 1).alias("idf"))
     weighed = counted.join(rarity, "term").select("notice", "term", (F.col("count") * F.col("idf")).alias("weight"))
     length = weighed.groupBy("notice").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
