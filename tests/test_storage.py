@@ -114,3 +114,10 @@ def test_late_orders_are_dropped_after_their_day_closed(spark, tmp_path, zone):
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
     rows = {r.day: (r.n_orders, r.revenue) for r in activity.daily_revenue_late_stream(spark, t, stream, out).collect()}
     assert rows[dt.date(2024, 7, 1)] == (2, Decimal("33.78"))   # orders 1 (23.68) and 3 (10.10)
+
+
+def test_json_lines_are_written_compressed(spark, tmp_path):
+    rows = exports.invoice_json_export(tables(spark), str(tmp_path / "json"))
+    assert rows.count() > 0
+    parts = [p.name for p in (tmp_path / "json").iterdir() if p.name.startswith("part-")]
+    assert parts and all(name.endswith(".json.gz") for name in parts)
