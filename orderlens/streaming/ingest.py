@@ -1,12 +1,11 @@
 """Streaming ingestion: inbox appends and order-line validation.
 
-``inbox_append_stream``: inbox rows stream in; each micro-batch is split by
-``batch_no`` and the batches are applied in order. A batch is judged against
-the order lines as they stand (original lines plus every committed batch),
-its accepted rows get ids above every id used so far, and its accepted and
-rejected rows are committed together under ``batch_no=<n>`` folders. A batch
-whose folder exists was applied before and is skipped, so restarts and
-resent batches append nothing twice.
+``inbox_append_stream``: inbox rows stream in, and each micro-batch is applied as if its inbox
+batches came one after the other in ``batch_no`` order. All of them are judged together against the
+order lines as they stand; then only rows that claim a line id or pair of another batch are settled
+in order. Accepted rows get ids above every id used so far, and accepted and rejected rows are
+committed under ``part=<n>`` folders. A part whose folder exists was applied before and is
+skipped, so restarts and resent batches append nothing twice.
 
 ``order_line_quarantine_stream``: order lines stream in (a redelivered id is
 dropped by streaming de-duplication). The repeated-pair rule depends on the
@@ -18,7 +17,7 @@ together when the stream has caught up.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.loading import classify_customers, classify_lines, classify_orders, classify_products
@@ -36,12 +35,42 @@ def appended_lines(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(APPENDED_SCHEMA).parquet(f"{root}/appended").select(*LINE_COLUMNS, "batch_no")
 
 
-def apply_inbox_batch(spark: SparkSession, t: Tables, rows: DataFrame, batch_no: int, root: str, part: int = 0) -> bool:
-    """Judge the rows of an inbox batch that came as delivery ``part`` and commit them.
+def settle_in_order(judged: DataFrame) -> DataFrame:
+    """Add the reasons that come from other batches to rows judged batch by batch.
+
+    Of the rows that claim one line id or one pair of order and product, the first acceptable one in
+    ``batch_no`` order gets it. A row that is first in all its claims is accepted, which rules
+    out the others with such a claim; this repeats until every row is settled, mostly after
+    one or two rounds."""
+    rows = judged.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
+    claim = F.explode(F.array(F.struct(F.lit("line_id_exists").alias("reason"), F.col("line_id").alias("a"), F.lit(0).cast("bigint").alias("b")),
+                              F.struct(F.lit("pair_exists").alias("reason"), F.col("order_id").alias("a"), F.col("product_id").alias("b"))))
+    claims = (rows.select("_row", "batch_no", (F.size("reasons") == 0).alias("_open"), claim.alias("_claim"))
+              .select("_row", "batch_no", "_open", "_claim.*").where("a IS NOT NULL AND b IS NOT NULL"))
+    # Only claims that several batches make need an order.
+    same = Window.partitionBy("reason", "a", "b")
+    shared = claims.withColumn("_batches", F.count("*").over(same)).where("_batches > 1").drop("_batches")
+    shared = shared.withColumn("_won", F.lit(False)).checkpoint(eager=True)
+    while not shared.where("_open").isEmpty():
+        first = F.col("batch_no") == F.min(F.when(F.col("_open"), F.col("batch_no"))).over(same)
+        row = Window.partitionBy("_row")
+        shared = (shared.withColumn("_wins", F.col("_open") & F.min(F.coalesce(first, F.lit(False))).over(row))
+                  .withColumn("_taken", F.max("_wins").over(same))
+                  .withColumn("_open", F.col("_open") & ~F.max("_taken").over(row))
+                  .withColumn("_won", F.col("_won") | F.col("_wins")).drop("_wins", "_taken").checkpoint(eager=True))
+    winner = F.min(F.when(F.col("_won"), F.col("batch_no"))).over(same)
+    late = (shared.withColumn("_winner", winner).where("_winner < batch_no")
+            .groupBy("_row").agg(F.array_sort(F.collect_set("reason")).alias("_late")))
+    return (rows.join(late, "_row", "left")
+            .withColumn("reasons", F.array_union("reasons", F.coalesce("_late", F.array().cast("array<string>")))).drop("_row", "_late"))
+
+
+def apply_inbox_part(spark: SparkSession, t: Tables, rows: DataFrame, root: str, part: int = 0) -> bool:
+    """Judge the inbox rows that came as delivery ``part`` and commit them.
 
     A batch may come in several parts and be sent again: only rows that an earlier part brought
     already are skipped. Returns False when this part was already applied."""
-    place = f"batch_no={batch_no}/part={part}"
+    place = f"part={part}"
     if path_exists(spark, f"{root}/appended/{place}"):
         return False
     current = t.items.select(*LINE_COLUMNS).unionByName(appended_lines(spark, root).select(*LINE_COLUMNS))
@@ -50,13 +79,13 @@ def apply_inbox_batch(spark: SparkSession, t: Tables, rows: DataFrame, batch_no:
         handled = spark.read.schema(distinct_rows.schema).parquet(f"{root}/handled")
         distinct_rows = distinct_rows.subtract(handled.where(F.col("part") != part).select(*INBOX_COLUMNS))
     distinct_rows = distinct_rows.checkpoint(eager=True)
-    start = max(GENERATED_IDS, current.agg(F.max("id")).first()[0] or 0)
-    judged = judge_inbox(distinct_rows, current, t.orders, t.products)
+    start = max(GENERATED_IDS, current.agg(F.max("id")).first()[0] or 0, distinct_rows.agg(F.max("line_id")).first()[0] or 0)
+    judged = settle_in_order(judge_inbox(distinct_rows, current, t.orders, t.products, ["batch_no"]))
     numbered = with_new_ids(judged, "line_id", start, INBOX_COLUMNS).checkpoint(eager=True)
     accepted = numbered.where(F.size("reasons") == 0).select(
-        F.col("line_id").alias("id"), "order_id", "product_id", "quantity")
-    commit_folder(spark, numbered.where(F.size("reasons") > 0).drop("batch_no"), f"{root}/rejected/{place}")
-    commit_folder(spark, distinct_rows.drop("batch_no"), f"{root}/handled/{place}")
+        F.col("line_id").alias("id"), "order_id", "product_id", "quantity", "batch_no")
+    commit_folder(spark, numbered.where(F.size("reasons") > 0), f"{root}/rejected/{place}")
+    commit_folder(spark, distinct_rows, f"{root}/handled/{place}")
     return commit_folder(spark, accepted, f"{root}/appended/{place}")
 
 
@@ -65,9 +94,9 @@ def inbox_append_stream(spark: SparkSession, t: Tables, inbox: DataFrame, out_ro
     root = out_root.rstrip("/")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        staged = batch.checkpoint(eager=True)
-        for (batch_no,) in staged.select("batch_no").distinct().orderBy("batch_no").collect():
-            apply_inbox_batch(spark, t, staged.where(F.col("batch_no") == batch_no), batch_no, root, batch_id)
+        # Stored first, so that the rest runs as ordinary jobs of the caller's session.
+        commit_folder(spark, batch.select(*INBOX_COLUMNS), f"{root}/received/part={batch_id}")
+        apply_inbox_part(spark, t, spark.read.schema(SCHEMAS["order_item_inbox"]).parquet(f"{root}/received/part={batch_id}"), root, batch_id)
 
     run_until_caught_up(inbox.writeStream.foreachBatch(apply), f"{root}/_checkpoint")
     return appended_lines(spark, root)

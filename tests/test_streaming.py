@@ -125,3 +125,17 @@ def test_inbox_batch_in_several_files_is_applied_whole(spark, tmp_path):
     assert spark.read.parquet(f"{out}/handled").count() == 2
     assert len(appended) + spark.read.parquet(f"{out}/rejected").count() == 2
     assert all(r.id == 900 or r.id > ingest.GENERATED_IDS for r in appended)
+
+
+def test_inbox_batches_of_one_delivery_are_settled_in_order(spark, tmp_path):
+    # Made-up inbox: batch 2 loses its pair to batch 1, so batch 3 may take its line id.
+    t, at = tables(spark), dt.datetime(2025, 1, 1)
+    rows = [(1, 901, 3, 2, 1, at), (2, 902, 3, 2, 2, at), (3, 902, 4, 1, 3, at), (4, 902, 4, 1, 4, at), (5, None, 4, 2, 0, at)]
+    source, out = str(tmp_path / "inbox"), str(tmp_path / "out")
+    drop_file(spark, rows, SCHEMAS["order_item_inbox"], source, "all")
+    appended = ingest.inbox_append_stream(spark, t, stream_of(spark, "order_item_inbox", source), out)
+    assert sorted((r.batch_no, r.id) for r in appended.collect()) == [(1, 901), (3, 902)]
+    rejected = spark.read.parquet(f"{out}/rejected").collect()
+    assert {r.batch_no: sorted(r.reasons) for r in rejected} == {2: ["pair_exists"], 4: ["line_id_exists", "pair_exists"], 5: ["quantity_below_1"]}
+    # All batches of a delivery are committed as one.
+    assert [p.name for p in (tmp_path / "out" / "appended").iterdir() if p.is_dir()] == ["part=0"]
