@@ -1,13 +1,10 @@
 """The reports kept current from streams.
 
-``stream_city_distribution``: order lines arrive as a stream; a line id
-delivered again counts once (streaming de-duplication state), and each line
-is priced against the static products, orders and customers. One streaming
-aggregation per city keeps, for every city, the revenue and the number of
-distinct orders (an order counts the first time one of its lines arrives,
-tracked by a second de-duplication on order id). The aggregate state has one
-row per city, so the complete result is rewritten as a snapshot after every
-micro-batch.
+``stream_city_distribution``: order lines arrive as a stream. Each micro-batch reports on the orders
+it touches twice, with the earlier lines only and with its own too, by the batch report; the
+difference per city is committed once. So a line id delivered again and an order whose
+lines come apart count once, and no id is held in memory. The sum of all differences is the current
+report, which has one row per city and is published after every micro-batch.
 
 ``stream_invoice_requests``: invoice requests are answered per micro-batch
 with the batch invoice job and committed to a folder per batch id.
@@ -18,13 +15,14 @@ requests that came before their order did.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.json_fields import details_object
-from orderlens.operators.reports import CITY_TOTAL_TYPE, answer_invoice_requests
+from orderlens.operators.reports import CITY_REPORT_COLUMNS, CITY_TOTAL_TYPE, answer_invoice_requests, city_totals
 from orderlens.plans.storage import commit_folder, path_exists, read_snapshot, write_snapshot
-from orderlens.sources.tables import Tables, unique_orders
+from orderlens.sources.tables import SCHEMAS, Tables
 from orderlens.streaming.common import run_until_caught_up
 
 INVOICE_ANSWER_SCHEMA = ("request_id bigint, order_id bigint, created_at timestamp_ntz, customer_name string, "
@@ -33,41 +31,29 @@ INVOICE_ANSWER_SCHEMA = ("request_id bigint, order_id bigint, created_at timesta
                          "unit_price decimal(10,2), line_total decimal(21,2), order_total decimal(31,2)")
 
 
-def _order_places(t: Tables) -> DataFrame:
-    """Static: each order with its customer's city (orders of unknown
-    customers drop out)."""
-    obj = details_object("details")
-    places = t.customers.select(F.col("id").alias("customer_id"), obj.getField("city").alias("customer_city"))
-    orders = unique_orders(t.orders).select(F.col("id").alias("order_id"), "customer_id")
-    return orders.join(places, "customer_id", "inner").select("order_id", "customer_city")
-
-
 def city_distribution_stream(spark: SparkSession, t: Tables, lines: DataFrame, out_root: str) -> DataFrame:
     """Run the streaming city report over everything available in ``lines``
     and return the current report (also published under ``out_root``)."""
-    prices = t.products.select(F.col("id").alias("product_id"), "price")
-    # The static side is computed once per run, not once per micro-batch.
-    places = _order_places(t).checkpoint(eager=True)
-    priced = (lines.dropDuplicates(["id"])
-              .join(prices, "product_id", "inner")
-              .join(places, "order_id", "inner")
-              .select("order_id", "customer_city", (F.col("quantity") * F.col("price")).alias("amount")))
-    # One row per line carrying its amount, plus one row per order's first
-    # line carrying the order count; both feed a single aggregation.
-    amounts = priced.select("customer_city", "amount", F.lit(0).cast("bigint").alias("first"))
-    firsts = (priced.dropDuplicates(["order_id"])
-              .select("customer_city", F.lit(None).cast("decimal(21,2)").alias("amount"),
-                      F.lit(1).cast("bigint").alias("first")))
-    report = (amounts.unionByName(firsts).groupBy("customer_city")
-              .agg(F.sum("first").alias("number_of_orders"),
-                   F.sum("amount").cast(CITY_TOTAL_TYPE).alias("total_amount_usd")))
     root = out_root.rstrip("/")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_snapshot(batch.where(F.col("number_of_orders") > 0), root, "city_report")
-
-    run_until_caught_up(report.writeStream.outputMode("complete").foreachBatch(publish),
-                        f"{root}/_checkpoint")
+    def update(batch: DataFrame, batch_id: int) -> None:
+        commit_folder(spark, batch, f"{root}/received/batch={batch_id}")
+        received = spark.read.schema(SCHEMAS["order_items"] + ", batch int").parquet(f"{root}/received")
+        new = received.where(F.col("batch") == batch_id).drop("batch")
+        if batch_id:
+            earlier = (received.where(F.col("batch") < batch_id).drop("batch")
+                       .join(new.select("order_id").distinct(), "order_id", "left_semi").select(*new.columns))
+            before = city_totals(replace(t, items=earlier)).select("customer_city", -F.col("number_of_orders"), -F.col("total_amount_usd"))
+            changes = city_totals(replace(t, items=new.unionByName(earlier))).union(before)
+        else:
+            changes = city_totals(replace(t, items=new))
+        commit_folder(spark, changes, f"{root}/changes/batch={batch_id}")
+        report = (spark.read.parquet(f"{root}/changes").where(F.col("batch") <= batch_id).groupBy("customer_city")
+                  .agg(F.sum("number_of_orders").alias("number_of_orders"),
+                       F.sum("total_amount_usd").cast(CITY_TOTAL_TYPE).alias("total_amount_usd")))
+        write_snapshot(report.select(*CITY_REPORT_COLUMNS), root, "city_report")
+
+    run_until_caught_up(lines.writeStream.foreachBatch(update), f"{root}/_checkpoint")
     return read_snapshot(spark, root, "city_report")
 
 
