@@ -7,11 +7,11 @@ in order. Accepted rows get ids above every id used so far, and accepted and rej
 committed under ``part=<n>`` folders. A part whose folder exists was applied before and is
 skipped, so restarts and resent batches append nothing twice.
 
-``order_line_quarantine_stream``: order lines stream in (a redelivered id is
-dropped by streaming de-duplication). The repeated-pair rule depends on the
+``order_line_quarantine_stream``: order lines stream in. The repeated-pair rule depends on the
 lowest passing id of an order and product, which a late line can change, so
 each micro-batch judges its own lines and earlier ones of the same pairs; a
-line's last judgement counts. Clean lines and the quarantine are published
+line's last judgement counts. A redelivered line has its first copy's pair, so it is
+judged together with it, and the stream needs no memory of the ids it saw. Clean lines and the quarantine are published
 together when the stream has caught up.
 """
 
@@ -121,7 +121,7 @@ def order_line_quarantine_stream(spark: SparkSession, t: Tables, lines: DataFram
         judged = classify_lines(new.unionByName(earlier.select(*LINE_COLUMNS)), orders, products)
         commit_folder(spark, judged, f"{root}/judged/batch={batch_id}")
 
-    run_until_caught_up(lines.dropDuplicates(["id"]).writeStream.foreachBatch(validate), f"{root}/_checkpoint")
+    run_until_caught_up(lines.writeStream.foreachBatch(validate), f"{root}/_checkpoint")
     if not path_exists(spark, f"{root}/judged"):
         return spark.createDataFrame([], "table_name string, id bigint, reason string")
     judged = spark.read.parquet(f"{root}/judged")

@@ -139,3 +139,13 @@ def test_inbox_batches_of_one_delivery_are_settled_in_order(spark, tmp_path):
     assert {r.batch_no: sorted(r.reasons) for r in rejected} == {2: ["pair_exists"], 4: ["line_id_exists", "pair_exists"], 5: ["quantity_below_1"]}
     # All batches of a delivery are committed as one.
     assert [p.name for p in (tmp_path / "out" / "appended").iterdir() if p.is_dir()] == ["part=0"]
+
+
+def test_line_streams_keep_no_state_of_ids(spark, tmp_path):
+    t = tables(spark)
+    source = str(tmp_path / "lines")
+    drop_file(spark, ITEMS, SCHEMAS["order_items"], source, "all")
+    for run in (stream_reports.city_distribution_stream, ingest.order_line_quarantine_stream):
+        out = tmp_path / run.__name__
+        run(spark, t, stream_of(spark, "order_items", source), str(out))
+        assert not (out / "_checkpoint" / "state").exists()
