@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.plans.storage import publish, published_parts, published_version, read_snapshot
-from orderlens.sources.tables import SCHEMAS, Tables, table_path
+from orderlens.sources.tables import SCHEMAS, Tables, fit_to_tables, table_path
 
 # Published name of each core table, and the raw table it starts from.
 STORED = {"customers": "customers", "products": "products", "orders": "purchase_orders", "order_items": "order_items"}
@@ -16,6 +16,7 @@ def adopt_tables(spark: SparkSession, base_dir: str, root: str) -> str:
     The raw files are read where they lie, never changed or copied. Returns ``root``."""
     if not published_version(spark, root):
         publish(spark, root, {name: [table_path(base_dir, raw)] for name, raw in STORED.items()})
+    fit_to_tables(spark, base_dir)
     return root
 
 

@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from orderlens import load_tables
+from orderlens import load_tables, session
 from orderlens.operators import analytics, reports
 
 
@@ -76,3 +76,16 @@ def test_reports_stay_in_the_jvm(t, build):
 def test_distinct_counts_use_no_expand(t):
     for df in (reports.city_distribution(t), analytics.category_revenue(t), analytics.country_distribution(t)):
         assert "Expand" not in plan_text(df)
+
+
+def test_shuffles_get_more_partitions_for_larger_tables(spark, sf0001, monkeypatch):
+    own = spark.newSession()
+    own.conf.set("spark.sql.files.maxPartitionBytes", "1000000")
+    load_tables(own, sf0001)
+    first = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    assert own.conf.get(first, None) is None
+    monkeypatch.setattr(session, "SHUFFLE_BYTES_PER_TASK", 1000)
+    load_tables(own, sf0001)
+    assert int(own.conf.get(first)) > 50
+    # A task size that the session has chosen stays.
+    assert own.conf.get("spark.sql.files.maxPartitionBytes") == "1000000"
