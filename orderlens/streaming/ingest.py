@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.loading import classify_customers, classify_lines, classify_orders, classify_products
-from orderlens.operators.maintenance import GENERATED_IDS, INBOX_COLUMNS, LINE_COLUMNS, judge_inbox, with_new_ids
+from orderlens.operators.maintenance import GENERATED_IDS, INBOX_COLUMNS, LINE_COLUMNS, ROWS_PER_BUCKET, judge_inbox
 from orderlens.plans.storage import commit_folder, path_exists, read_snapshot, write_snapshots
 from orderlens.sources.tables import SCHEMAS, Tables
 from orderlens.streaming.common import run_until_caught_up
@@ -65,6 +65,28 @@ def settle_in_order(judged: DataFrame) -> DataFrame:
             .withColumn("reasons", F.array_union("reasons", F.coalesce("_late", F.array().cast("array<string>")))).drop("_row", "_late"))
 
 
+def numbered_by_batch(settled: DataFrame, start_after: int) -> DataFrame:
+    """Give settled inbox rows without a line id new ones, rising with ``batch_no``.
+
+    Rows are numbered in their batch, large batches in parts as in :func:`with_new_ids`, and each batch
+    starts after the last id that an earlier one accepted."""
+    missing = F.col("line_id").isNull()
+    batches = settled.groupBy("batch_no").agg((F.floor(F.count("*") / ROWS_PER_BUCKET) + 1).alias("_buckets"))
+    rows = (settled.where(missing).join(batches, "batch_no")
+            .withColumn("_bucket", F.pmod(F.xxhash64(*INBOX_COLUMNS), F.col("_buckets"))))
+    before = Window.partitionBy("batch_no").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (rows.groupBy("batch_no", "_bucket").agg(F.count("*").alias("_size"))
+               .select("batch_no", "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")))
+    within = Window.partitionBy("batch_no", "_bucket").orderBy(*INBOX_COLUMNS)
+    rows = (rows.join(offsets, ["batch_no", "_bucket"])
+            .withColumn("_number", F.col("_offset") + F.row_number().over(within)).checkpoint(eager=True))
+    earlier = Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)  # one row per batch
+    starts = (rows.groupBy("batch_no").agg(F.coalesce(F.max(F.when(F.size("reasons") == 0, F.col("_number"))), F.lit(0)).alias("_used"))
+              .select("batch_no", F.coalesce(F.sum("_used").over(earlier), F.lit(0)).alias("_start")))
+    new = rows.join(starts, "batch_no").withColumn("line_id", F.lit(start_after) + F.col("_start") + F.col("_number"))
+    return settled.where(~missing).unionByName(new.select(*settled.columns))
+
+
 def apply_inbox_part(spark: SparkSession, t: Tables, rows: DataFrame, root: str, part: int = 0) -> bool:
     """Judge the inbox rows that came as delivery ``part`` and commit them.
 
@@ -80,8 +102,8 @@ def apply_inbox_part(spark: SparkSession, t: Tables, rows: DataFrame, root: str,
         distinct_rows = distinct_rows.subtract(handled.where(F.col("part") != part).select(*INBOX_COLUMNS))
     distinct_rows = distinct_rows.checkpoint(eager=True)
     start = max(GENERATED_IDS, current.agg(F.max("id")).first()[0] or 0, distinct_rows.agg(F.max("line_id")).first()[0] or 0)
-    judged = settle_in_order(judge_inbox(distinct_rows, current, t.orders, t.products, ["batch_no"]))
-    numbered = with_new_ids(judged, "line_id", start, INBOX_COLUMNS).checkpoint(eager=True)
+    settled = settle_in_order(judge_inbox(distinct_rows, current, t.orders, t.products, ["batch_no"])).checkpoint(eager=True)
+    numbered = numbered_by_batch(settled, start).checkpoint(eager=True)
     accepted = numbered.where(F.size("reasons") == 0).select(
         F.col("line_id").alias("id"), "order_id", "product_id", "quantity", "batch_no")
     commit_folder(spark, numbered.where(F.size("reasons") > 0), f"{root}/rejected/{place}")
