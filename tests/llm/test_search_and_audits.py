@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -91,6 +92,17 @@ def test_audit_of_sources_is_exact(docs, rows, monkeypatch):
     assert divergence.source_divergence(docs.limit(0)).count() == 0
 
 
+def test_term_counts_are_passed_on_within_one_batch_of_documents():
+    docs = pa.record_batch({"lang": ["en"] * 4, "source": ["a", "b", "a", "c"], "text": ["one two one", "three", "One four five", "-"]})
+    parts = [part.to_pylist() for part in divergence.term_batches(iter([docs]), most=3)]
+    assert [sum(row["term"] is not None for row in part) for part in parts] == [3, 3, 0]
+    found = Counter()
+    for row in sum(parts, []):
+        found[row["source"], row["term"]] += complex(row["count"], row["docs"])
+    assert found == {("a", "one"): 3 + 2j, ("a", "two"): 1 + 1j, ("a", "four"): 1 + 1j, ("a", "five"): 1 + 1j,
+                     ("b", "three"): 1 + 1j, ("a", None): 0, ("b", None): 0, ("c", None): 0}
+
+
 def test_equal_subtrees_are_one_node():
     trees = divergence.Trees(np.array([[0, 0], [0, 0], [1, 2], [1, 2], [1, 2], [1, 2]]))
     assert [len(left) for left, _ in trees.levels] == [4, 4, 2]  # without sharing: 8, 4, 2
