@@ -83,6 +83,17 @@ def test_product_rank_is_the_stationary_solution(t, basket_sets):
         assert got[node] == pytest.approx(expected[i], rel=1e-6, abs=1e-9)
 
 
+def test_ranks_of_separate_groups_are_found_in_few_rounds(spark):
+    edges = [(1, 2, 5), (2, 3, 1), (3, 4, 7), (10, 11, 1), (11, 12, 2), (10, 12, 9), (20, 21, 3)]
+    nodes = sorted({n for a, b, _ in edges for n in (a, b)})
+    w = np.zeros((len(nodes), len(nodes)))
+    for a, b, orders in edges:
+        w[nodes.index(a), nodes.index(b)] = w[nodes.index(b), nodes.index(a)] = orders
+    expected = np.linalg.solve(np.eye(len(nodes)) - 0.85 * (w / w.sum(axis=1, keepdims=True)).T, np.full(len(nodes), 0.15 / len(nodes)))
+    ranks = graph.weighted_pagerank(spark.createDataFrame(edges, "product_a long, product_b long, n_orders long"), max_iter=15)
+    assert {r.product_id: r.score for r in ranks.collect()} == pytest.approx(dict(zip(nodes, expected)), abs=1e-10)
+
+
 def brute_itemsets(basket_sets, min_support):
     n = len(basket_sets)
     need = min_support * n
