@@ -89,3 +89,12 @@ def test_shuffles_get_more_partitions_for_larger_tables(spark, sf0001, monkeypat
     assert int(own.conf.get(first)) > 50
     # A task size that the session has chosen stays.
     assert own.conf.get("spark.sql.files.maxPartitionBytes") == "1000000"
+
+
+def test_larger_tables_get_more_shuffle_partitions(spark):
+    def first_partitions(megabytes: int) -> int:
+        fresh = spark.newSession()
+        session.fit_partitions(fresh, megabytes << 20)
+        return int(fresh.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) or 0)
+    assert first_partitions(1) == 0
+    assert first_partitions(8_000) == 10 * first_partitions(800) > 0
