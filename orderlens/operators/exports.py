@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.reports import city_distribution, invoice_batch
-from orderlens.plans.storage import cluster_by, cluster_by_all, read_json_lines, write_json_lines, written_files
+from orderlens.plans.storage import cluster_by, cluster_by_all, read_json_lines, write_json_lines, write_json_shares, written_files
 from orderlens.sources.tables import Tables, unique_lines, unique_orders
 
+# Each share of an export reads the tables again, so their number is bounded.
+LINES_PER_SHARE = 5_000_000
+MOST_SHARES = 8
+
 
 def camel_case(name: str) -> str:
     head, *rest = name.split("_")
@@ -28,11 +34,25 @@ def city_report_json_export(t: Tables, folder: str, city_filter: str | None = No
     return read_json_lines(t.customers.sparkSession, folder)
 
 
+def order_shares(t: Tables) -> list[Tables]:
+    """The tables cut by order id into shares of about equal size, each order with all its lines."""
+    n = min(MOST_SHARES, 1 + t.items.count() // LINES_PER_SHARE)
+    if n == 1:
+        return [t]
+
+    def share(column: str, number: int) -> F.Column:
+        return F.pmod(F.xxhash64(column), F.lit(n)) == number
+
+    return [replace(t, orders=t.orders.where(share("id", i)), items=t.items.where(share("order_id", i))) for i in range(n)]
+
+
 def invoice_json_export(t: Tables, folder: str, order_ids=None, search_term: str | None = None) -> DataFrame:
     """Write invoices as one JSON object per line (``orderId``, ``createdAt``,
     ... ``orderTotal``); NULLs are written as JSON null and times keep their
-    microseconds."""
-    write_json_lines(_camel(invoice_batch(t, order_ids, search_term)), folder)
+    microseconds. Many orders are written share by share, as the shuffled lines of all would take more disk than
+    the invoices."""
+    shares = order_shares(t) if order_ids is None or isinstance(order_ids, DataFrame) else [t]
+    write_json_shares([_camel(invoice_batch(share, order_ids, search_term)) for share in shares], folder)
     return read_json_lines(t.customers.sparkSession, folder)
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import time
 from decimal import Decimal
 
 import pytest
@@ -121,3 +122,21 @@ def test_json_lines_are_written_compressed(spark, tmp_path):
     assert rows.count() > 0
     parts = [p.name for p in (tmp_path / "json").iterdir() if p.name.startswith("part-")]
     assert parts and all(name.endswith(".json.gz") for name in parts)
+
+
+def test_invoices_exported_in_shares_are_whole_and_leave_no_shuffle_files(spark, tmp_path, monkeypatch):
+    def shuffled() -> int:
+        disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return sum(name.endswith(".data") for folder in disk.localDirsString() for _, _, names in os.walk(folder) for name in names)
+
+    whole = exports.invoice_json_export(tables(spark), str(tmp_path / "whole")).collect()
+    monkeypatch.setattr(exports, "LINES_PER_SHARE", 3)
+    before = shuffled()
+    rows = exports.invoice_json_export(tables(spark), str(tmp_path / "shares")).collect()
+    end = time.monotonic() + 20  # executors delete them a little later
+    while shuffled() > before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert shuffled() <= before
+    assert len(exports.order_shares(tables(spark))) == 4
+    assert sorted(r.json for r in rows) == sorted(r.json for r in whole)
+    assert (tmp_path / "shares" / "_SUCCESS").exists()
