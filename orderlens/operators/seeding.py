Write seeded tables without shuffling them

Symptom: seed_dataset generated every order line twice, once to find the range bounds of the files and once to write, and shuffled all of them by order id.
Evidence: on 900,000 orders (45 million lines) it wrote and read 646 MB of shuffle for 0.02 GB of input, and the stage that finds the bounds took 59 task seconds for no output.
Fix: clustered writes now ask for a global order, which Spark meets without a shuffle where rows are generated in ranges of the key; tables in any other order are still dealt out by range. Orders and lines are generated 25,000 orders to a task, so a task does not grow with the data.
Effect: at 1 GB of input CPU 1773 -> 968 s, shuffle 6.17 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 60 -> 7 s, peak JVM execution memory of a task 503 -> 134 MB; at 6 GB of input CPU 9970 -> 5695 s, shuffle 40.09 -> 0.30 GB, spill 27.11 -> 0.00 GB, read 0.22 -> 0.23 GB, longest task 381 -> 5 s, peak JVM execution memory of a task 1174 -> 436 MB; with hot keys, at 1 GB of input CPU 1884 -> 1163 s, shuffle 6.17 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 73 -> 8 s, peak JVM execution memory of a task 503 -> 134 MB.

@@ -10,6 +10,9 @@ from orderlens.operators import generate as gen
 from orderlens.plans.storage import write_snapshot
 from orderlens.sources.catalog import declare_table, table_sizes
 
+# A task makes the lines of so many orders, about 50 each, and sorts them in memory.
+ORDERS_PER_TASK = 25_000
+
 
 def seed_dataset(spark: SparkSession, out_root: str, n_customers: int = gen.SEED_CUSTOMERS,
                  n_products: int = gen.SEED_PRODUCTS, n_orders: int = gen.SEED_ORDERS,
@@ -20,11 +23,12 @@ def seed_dataset(spark: SparkSession, out_root: str, n_customers: int = gen.SEED
     lines by order id), declare them as catalog tables and return one row
     per table with its row count. Same parameters, same data, at any
     partitioning."""
+    tasks = 1 + n_orders // ORDERS_PER_TASK
     plan = [
         ("customers", gen.gen_customers(spark, n_customers), None),
         ("products", gen.gen_products(spark, n_products), None),
-        ("orders", gen.gen_orders(spark, n_orders, n_customers, as_of), "id"),
-        ("order_items", gen.gen_order_items(spark, n_orders, n_products, seed), "order_id"),
+        ("orders", gen.gen_orders(spark, n_orders, n_customers, as_of, tasks), "id"),
+        ("order_items", gen.gen_order_items(spark, n_orders, n_products, seed, tasks), "order_id"),
     ]
     qualified = {}
     for name, df, key in plan:

@@ -101,8 +101,9 @@ def commit_folder(spark: SparkSession, df: DataFrame, final: str) -> bool:
 def cluster_by(df: DataFrame, key: str) -> DataFrame:
     """Range-partition on ``key`` and sort within partitions, so written files
     hold disjoint, ascending key ranges and a lookup of one key value can skip
-    all other files and row groups by their min/max statistics."""
-    return df.repartitionByRange(key).sortWithinPartitions(key)
+    all other files and row groups by their min/max statistics. Rows that are
+    already dealt to tasks in ranges of ``key``, like generated ones, are not shuffled."""
+    return df.orderBy(key)
 
 
 def write_part(df: DataFrame, root: str, name: str, cluster_key: str | None = None) -> str:

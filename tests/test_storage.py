@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators import exports, seeding
+from orderlens.operators import exports, generate, seeding
 from orderlens.plans import storage
 from orderlens.plans.storage import read_snapshot, write_snapshots
 from orderlens.sources import catalog
@@ -83,6 +83,29 @@ def test_seed_dataset_writes_and_declares_the_tables(spark, tmp_path):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_seeded_orders_and_lines_are_laid_out_without_a_shuffle(spark, tmp_path, monkeypatch):
+    def plan(df) -> str:
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    assert "Exchange" not in plan(storage.cluster_by(generate.gen_orders(spark, 300, partitions=4), "id"))
+    assert "Exchange" not in plan(storage.cluster_by(generate.gen_order_items(spark, 300, 1000, partitions=4), "order_id"))
+    assert "rangepartitioning(product_id" in plan(storage.cluster_by(generate.gen_order_items(spark, 300, 1000), "product_id"))
+    monkeypatch.setattr(seeding, "ORDERS_PER_TASK", 100)
+    root = str(tmp_path / "seed")
+    seeding.seed_dataset(spark, root, 50, 1000, 350, database="seed_test3")
+    for name, key in (("orders", "id"), ("order_items", "order_id")):
+        files = sorted(storage.written_files(read_snapshot(spark, root, name), key).collect(), key=lambda r: r[f"min_{key}"])
+        assert len(files) == 4
+        assert all(a[f"max_{key}"] < b[f"min_{key}"] for a, b in zip(files, files[1:]))
+
+
+def test_clustering_keeps_null_keys_and_repeated_rows(spark, tmp_path):
+    lines = spark.createDataFrame([(4, 2), (1, None), (4, 2), (2, 1), (3, None)], "id bigint, order_id bigint")
+    storage.cluster_by(lines, "order_id").write.parquet(str(tmp_path / "lines"))
+    written = spark.read.parquet(str(tmp_path / "lines")).collect()
+    assert sorted(map(str, written)) == sorted(map(str, lines.collect()))
+
+
 def test_create_order_tables_declares_types_and_comments(spark, sf0001):
     rows = catalog.create_order_tables(spark, sf0001, database="catalog_test").collect()
     assert len(rows) == 16
