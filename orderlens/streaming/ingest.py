@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.loading import classify_customers, classify_lines, classify_orders, classify_products
 from orderlens.operators.maintenance import GENERATED_IDS, INBOX_COLUMNS, LINE_COLUMNS, ROWS_PER_BUCKET, judge_inbox
-from orderlens.plans.storage import commit_folder, path_exists, read_snapshot, write_snapshots
+from orderlens.plans.storage import commit_folder, entry_numbers, path_exists, read_snapshot, write_snapshots
 from orderlens.sources.tables import SCHEMAS, Tables
 from orderlens.streaming.common import run_until_caught_up
 
@@ -124,6 +124,14 @@ def inbox_append_stream(spark: SparkSession, t: Tables, inbox: DataFrame, out_ro
     return appended_lines(spark, root)
 
 
+def last_judgements(spark: SparkSession, root: str) -> DataFrame:
+    """The judged lines under ``root``, each with its reasons in the last batch that judged it."""
+    judged = spark.read.parquet(f"{root}/judged").where("id IS NOT NULL")
+    if len(entry_numbers(spark, f"{root}/judged", "batch=")) == 1:
+        return judged
+    return judged.withColumn("_last", F.max("batch").over(Window.partitionBy("id"))).where("batch = _last").drop("_last")
+
+
 def order_line_quarantine_stream(spark: SparkSession, t: Tables, lines: DataFrame, out_root: str) -> DataFrame:
     """Validate streamed order lines; returns the quarantine ``(table_name, id, reason)``.
 
@@ -137,17 +145,17 @@ def order_line_quarantine_stream(spark: SparkSession, t: Tables, lines: DataFram
     def validate(batch: DataFrame, batch_id: int) -> None:
         commit_folder(spark, batch.select(*LINE_COLUMNS), f"{root}/received/batch={batch_id}")
         received = spark.read.schema(SCHEMAS["order_items"] + ", batch int").parquet(f"{root}/received")
-        new = received.where(F.col("batch") == batch_id).select(*LINE_COLUMNS)
-        pairs = new.select("order_id", "product_id").distinct()
-        earlier = received.where(F.col("batch") < batch_id).join(pairs, ["order_id", "product_id"], "left_semi")
-        judged = classify_lines(new.unionByName(earlier.select(*LINE_COLUMNS)), orders, products)
-        commit_folder(spark, judged, f"{root}/judged/batch={batch_id}")
+        affected = received.where(F.col("batch") == batch_id).select(*LINE_COLUMNS)
+        if batch_id > 0:  # the first batch has no earlier lines to judge again
+            pairs = affected.select("order_id", "product_id").distinct()
+            earlier = received.where(F.col("batch") < batch_id).join(pairs, ["order_id", "product_id"], "left_semi")
+            affected = affected.unionByName(earlier.select(*LINE_COLUMNS))
+        commit_folder(spark, classify_lines(affected, orders, products), f"{root}/judged/batch={batch_id}")
 
     run_until_caught_up(lines.writeStream.foreachBatch(validate), f"{root}/_checkpoint")
     if not path_exists(spark, f"{root}/judged"):
         return spark.createDataFrame([], "table_name string, id bigint, reason string")
-    judged = spark.read.parquet(f"{root}/judged")
-    last = judged.join(judged.groupBy("id").agg(F.max("batch").alias("batch")), ["id", "batch"])
+    last = last_judgements(spark, root)
     write_snapshots({"clean_lines": last.where(F.size("reasons") == 0).select(*LINE_COLUMNS),
                      "quarantine": last.select(F.lit("order_items").alias("table_name"), "id", F.explode("reasons").alias("reason"))},
                     root, {"clean_lines": "order_id"})

@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from orderlens.operators import loading, reports
+from orderlens.plans.storage import read_snapshot
 from orderlens.streaming.ingest import appended_lines
 from orderlens.sources.tables import SCHEMAS
 from orderlens.streaming import activity, ingest
@@ -46,6 +47,36 @@ def test_quarantine_stream_handles_late_lower_ids(spark, tmp_path):
     assert sorted(map(tuple, quarantine.collect())) == sorted(map(tuple, batch.collect()))
 
 
+def test_quarantine_stream_reads_judged_lines_once(spark, tmp_path, monkeypatch):
+    given, classify_lines = [], ingest.classify_lines
+
+    def noted(items, orders, products):
+        given.append(items._jdf.queryExecution().optimizedPlan().toString())
+        return classify_lines(items, orders, products)
+
+    def last() -> tuple[int, int]:
+        plan = ingest.last_judgements(spark, out)._jdf.queryExecution().executedPlan().toString()
+        return plan.count("FileScan"), plan.count("Exchange")
+
+    monkeypatch.setattr(ingest, "classify_lines", noted)
+    src, out = str(tmp_path / "lines"), str(tmp_path / "out")
+    # Made-up lines without an id, an order or a product, and one that comes twice in a delivery.
+    odd = [(None, 1, 1, 1), (20, None, 1, 1), (21, 2, None, 1), (22, 3, 2, 0), (22, 3, 2, 0)]
+    t = tables(spark, items=ITEMS + odd)
+    drop_file(spark, ITEMS[:4] + odd, SCHEMAS["order_items"], src, "a")
+    ingest.order_line_quarantine_stream(spark, t, stream_of(spark, "order_items", src), out)
+    assert "Join" not in given[0]
+    assert last() == (1, 0)
+    drop_file(spark, ITEMS[4:] + odd, SCHEMAS["order_items"], src, "b")
+    quarantine = ingest.order_line_quarantine_stream(spark, t, stream_of(spark, "order_items", src), out)
+    assert "Join" in given[1]
+    assert last() == (1, 1)
+    batch = loading.quarantine_bad_rows(t).where("table_name = 'order_items' AND id IS NOT NULL")
+    assert sorted(map(tuple, quarantine.collect())) == sorted(map(tuple, batch.collect()))
+    clean = read_snapshot(spark, out, "clean_lines")
+    assert sorted(map(tuple, clean.collect())) == sorted(ITEMS)
+
+
 def test_inbox_stream_applies_batches_in_order_once(spark, tmp_path):
     t = tables(spark)
     T = dt.datetime(2025, 1, 1)
